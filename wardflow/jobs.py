@@ -7,9 +7,15 @@ function returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.plans import gold
-from wardflow.plans.layers import OPEN_BEDS_AS_OF, Layers
+from wardflow.functions.ids import run_of_landing_file
+from wardflow.operators import merge
+from wardflow.operators.chunking import chunk_documents as chunk_documents_of
+from wardflow.plans import audits, dashboard, gold, predictions, text
+from wardflow.plans.layers import OPEN_BEDS_AS_OF, SNAPSHOT_AS_OF, Layers
+from wardflow.schemas import FEEDS, KEY, PREDICTION_COLUMNS
+from wardflow.sources.tables import read_table, table_exists
 
 
 # --- silver ----------------------------------------------------------------------------
@@ -76,3 +82,289 @@ def department_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def department_hourly_approx(spark: SparkSession, root: str) -> DataFrame:
     return gold.department_hourly(Layers(spark, root).silver_adt, approximate=True)
+
+
+# --- dashboard -------------------------------------------------------------------------
+
+
+def kpi_card(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.kpi_card(Layers(spark, root).command_center)
+
+
+def department_census(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.department_census(Layers(spark, root).patient_360)
+
+
+def department_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.department_ranking(Layers(spark, root).patient_360)
+
+
+def department_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.department_headcount(Layers(spark, root).patient_360, "Emergency")
+
+
+def triage_mix(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.triage_mix(Layers(spark, root).patient_360)
+
+
+def prediction_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.prediction_distribution(Layers(spark, root).predictions)
+
+
+def alert_activity(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.alert_activity(Layers(spark, root).live_alerts, SNAPSHOT_AS_OF, lookback_days=7, limit=100)
+
+
+def alert_trend(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.alert_trend(alert_activity(spark, root))
+
+
+def latest_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.latest_alerts(Layers(spark, root).live_alerts, 50)
+
+
+def flow_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.flow_by_hour(Layers(spark, root).department_hourly)
+
+
+def flow_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.flow_pivot(flow_by_hour(spark, root))
+
+
+def hourly_admissions(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.hourly_admissions(Layers(spark, root).department_hourly)
+
+
+def admissions_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.admissions_forecast(hourly_admissions(spark, root), window=6, horizon=12)
+
+
+def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.executive_summary(Layers(spark, root).patient_360)
+
+
+def asset_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return dashboard.asset_row_counts(
+        {
+            "bronze_triage": lay.bronze("triage"),
+            "bronze_vitals": lay.bronze("vitals"),
+            "bronze_adt": lay.bronze("adt"),
+            "silver_triage": lay.silver_triage,
+            "silver_vitals": lay.silver_vitals,
+            "gold_patient_360": lay.patient_360,
+            "gold_live_alerts": lay.live_alerts,
+        }
+    )
+
+
+# --- predictions -----------------------------------------------------------------------
+
+
+def unscored_encounters(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    stored = lay.predictions if table_exists(spark, root, "triage_predictions") else None
+    return predictions.unscored_encounters(lay.patient_360, stored)
+
+
+def model_quality(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return predictions.model_quality(lay.predictions, lay.triage_training)
+
+
+def predictions_current(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return predictions.predictions_current(lay.predictions, lay.patient_360)
+
+
+def merge_insert_only(spark: SparkSession, root: str) -> DataFrame:
+    """Stored predictions plus heart-rate rule predictions of encounters not yet stored."""
+    lay = Layers(spark, root)
+    source = predictions.rule_predictions(lay.silver_triage)
+    return merge.merge_insert_only(lay.predictions.select(*PREDICTION_COLUMNS), source, KEY)
+
+
+# --- text ------------------------------------------------------------------------------
+
+
+def complaint_keyword_groups(spark: SparkSession, root: str) -> DataFrame:
+    return text.complaint_keyword_groups(Layers(spark, root).silver_complaints)
+
+
+def complaint_categories(spark: SparkSession, root: str) -> DataFrame:
+    return text.complaint_categories(Layers(spark, root).silver_complaints)
+
+
+def chunk_documents(spark: SparkSession, root: str) -> DataFrame:
+    return text.policy_chunks(read_table(spark, root, "policy_documents"))
+
+
+def _chunk_target_and_source(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    docs = read_table(spark, root, "policy_documents")
+    target = chunk_documents_of(text.earliest_revisions(docs))
+    source = text.policy_chunks(docs)
+    return target, source
+
+
+def merge_upsert_changed(spark: SparkSession, root: str) -> DataFrame:
+    target, source = _chunk_target_and_source(spark, root)
+    return merge.merge_upsert_changed(target, source, ["chunk_id"])
+
+
+def change_feed(spark: SparkSession, root: str) -> DataFrame:
+    target, source = _chunk_target_and_source(spark, root)
+    return merge.change_feed(target, source, ["chunk_id"])
+
+
+# --- audits ----------------------------------------------------------------------------
+
+FRESHNESS_AS_OF = "2024-06-01T06:00:00Z"
+FEED_CONTRACT_AS_OF = "2024-06-01T00:00:00Z"
+
+
+def _stored_predictions(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_table(spark, root, "triage_predictions") if table_exists(spark, root, "triage_predictions") else None
+
+
+def audit_assets(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    docs = read_table(spark, root, "policy_documents") if table_exists(spark, root, "policy_documents") else None
+    assets = {
+        ("bronze", "triage"): lay.bronze("triage"),
+        ("bronze", "vitals"): lay.bronze("vitals"),
+        ("bronze", "adt"): lay.bronze("adt"),
+        ("bronze", "chief_complaints"): lay.bronze("chief_complaints"),
+        ("silver", "triage"): lay.silver_triage,
+        ("silver", "triage_quarantine"): lay.triage_quarantine,
+        ("silver", "vitals"): lay.silver_vitals,
+        ("silver", "adt"): lay.silver_adt,
+        ("silver", "chief_complaints"): lay.silver_complaints,
+        ("silver", "patient_location_history"): lay.location_history,
+        ("gold", "patient_360"): lay.patient_360,
+        ("gold", "hospital_command_center"): lay.command_center,
+        ("gold", "department_hourly"): lay.department_hourly,
+        ("gold", "live_alerts"): lay.live_alerts,
+        ("gold", "triage_training"): lay.triage_training,
+        ("gold", "triage_predictions"): _stored_predictions(spark, root),
+        ("gold", "policy_chunks"): text.policy_chunks(docs) if docs is not None else None,
+    }
+    return audits.audit_assets(assets)
+
+
+def audit_label_range(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return audits.audit_label_range(
+        {
+            "silver_triage": (lay.silver_triage, "triage_acuity"),
+            "triage_predictions": (lay.predictions, "predicted_triage_acuity"),
+        }
+    )
+
+
+def audit_grain_profile(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return audits.audit_grain_profile(
+        {"silver_triage": lay.silver_triage, "patient_360": lay.patient_360, "triage_predictions": lay.predictions}
+    )
+
+
+def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return audits.audit_unique_keys(
+        {
+            "triage_predictions": (lay.predictions, KEY),
+            "patient_360": (lay.patient_360, ["patient_id"]),
+            "silver_triage": (lay.silver_triage, ["event_id"]),
+        }
+    )
+
+
+def audit_prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return audits.audit_prediction_coverage(lay.patient_360, _stored_predictions(spark, root))
+
+
+def audit_bed_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_bed_conflicts(Layers(spark, root).patient_360)
+
+
+def audit_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_freshness(Layers(spark, root).command_center, FRESHNESS_AS_OF, max_hours=36)
+
+
+def audit_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_manifest(read_table(spark, root, "run_manifests"), read_table(spark, root, "triage_events"))
+
+
+def _run_assets(lay: Layers) -> dict[str, DataFrame]:
+    return {
+        "bronze_triage": lay.bronze("triage"),
+        "bronze_vitals": lay.bronze("vitals"),
+        "bronze_adt": lay.bronze("adt"),
+        "bronze_chief_complaints": lay.bronze("chief_complaints"),
+        "silver_triage": lay.silver_triage,
+        "silver_vitals": lay.silver_vitals,
+        "silver_adt": lay.silver_adt,
+        "silver_chief_complaints": lay.silver_complaints,
+        "gold_patient_360": lay.patient_360,
+        "triage_predictions": lay.predictions,
+    }
+
+
+def audit_run_inserts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return audits.audit_run_inserts(lay.table("run_manifests"), _run_assets(lay))
+
+
+def audit_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Patient 360 before the latest run's first file against after all files."""
+    manifests = read_table(spark, root, "run_manifests")
+    latest_run = manifests.select(F.max("run_id")).scalar()
+    lay = Layers(spark, root)
+    arrivals = [lay.landed(feed).select("landing_file", "landed_ts") for feed in FEEDS]
+    landed = arrivals[0]
+    for part in arrivals[1:]:
+        landed = landed.unionByName(part)
+    cutoff = landed.where(run_of_landing_file(F.col("landing_file")) == latest_run).select(F.min("landed_ts")).scalar()
+    before = Layers(spark, root, landed_before=cutoff).patient_360
+    return audits.audit_growth(before, lay.patient_360, manifests)
+
+
+def audit_vitals_lineage(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return audits.audit_vitals_lineage(lay.patient_360, lay.silver_vitals)
+
+
+def audit_missing_department(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_missing_department(Layers(spark, root).patient_360)
+
+
+def audit_bed_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_bed_overlaps(Layers(spark, root).location_history)
+
+
+def audit_adt_sequence(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_adt_sequence(Layers(spark, root).silver_adt)
+
+
+def audit_feed_contract(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    feeds = {feed: lay.bronze(feed) for feed in FEEDS}
+    return audits.audit_feed_contract(feeds, lay.table("bed_pools"), FEED_CONTRACT_AS_OF)
+
+
+def validate_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every audit in one report; ``wardflow.plans.audits.enforce`` fails a run on errors."""
+    return audits.validate_run(
+        {
+            "audit_assets": ("error", audit_assets(spark, root)),
+            "audit_label_range": ("error", audit_label_range(spark, root)),
+            "audit_grain_profile": ("error", audit_grain_profile(spark, root)),
+            "audit_unique_keys": ("error", audit_unique_keys(spark, root)),
+            "audit_prediction_coverage": ("error", audit_prediction_coverage(spark, root)),
+            "audit_freshness": ("error", audit_freshness(spark, root)),
+            "audit_manifest": ("error", audit_manifest(spark, root)),
+            "audit_run_inserts": ("error", audit_run_inserts(spark, root)),
+            "audit_bed_conflicts": ("warning", audit_bed_conflicts(spark, root)),
+        }
+    )

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow.operators.dedup import dedup_first_arrival
+from wardflow.operators.quality import gate_ids
 from wardflow.plans import gold, silver
-from wardflow.sources.tables import read_table
+from wardflow.sources.tables import read_feed, read_table
 
 # Reporting instants used by the operational snapshot and dashboard defaults.
 SNAPSHOT_AS_OF = "2024-06-01T00:00:00Z"
@@ -21,36 +24,55 @@ OPEN_BEDS_AS_OF = "2024-05-31T00:00:00Z"
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, root: str, snapshot_as_of: str = SNAPSHOT_AS_OF):
+    """Layers over the feed rows landed so far, or only those landed before a cutoff."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        snapshot_as_of: str = SNAPSHOT_AS_OF,
+        landed_before: Column | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.snapshot_as_of = snapshot_as_of
+        self.landed_before = landed_before
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def landed(self, feed: str) -> DataFrame:
+        rows = read_feed(self.spark, self.root, feed)
+        if self.landed_before is not None:
+            rows = rows.where(F.col("landed_ts") < self.landed_before)
+        return rows
+
     def bronze(self, feed: str) -> DataFrame:
-        return silver.bronze(self.spark, self.root, feed)
+        """Gated feed rows with their landing columns."""
+        return gate_ids(self.landed(feed))
+
+    def deduped(self, feed: str) -> DataFrame:
+        return dedup_first_arrival(self.bronze(feed))
 
     @cached_property
     def silver_triage(self) -> DataFrame:
-        return silver.silver_triage(self.spark, self.root)
+        return silver.triage_rows(self.deduped("triage"))
 
     @cached_property
     def triage_quarantine(self) -> DataFrame:
-        return silver.triage_quarantine(self.spark, self.root)
+        return silver.quarantine_rows(self.bronze("triage"))
 
     @cached_property
     def silver_vitals(self) -> DataFrame:
-        return silver.silver_vitals(self.spark, self.root)
+        return silver.vitals_rows(self.deduped("vitals"))
 
     @cached_property
     def silver_adt(self) -> DataFrame:
-        return silver.silver_adt(self.spark, self.root)
+        return silver.adt_rows(self.deduped("adt"))
 
     @cached_property
     def silver_complaints(self) -> DataFrame:
-        return silver.silver_complaints(self.spark, self.root)
+        return silver.complaint_rows(self.deduped("chief_complaints"))
 
     @cached_property
     def triage_training(self) -> DataFrame:

@@ -10,6 +10,7 @@ fault-tolerant location that every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,18 @@ def build_session(master: str = "local[*]", app: str = "wardflow", **conf: str)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A cluster names it. Only when it is unset (a local session, as in tests) does the
+    library pick a fresh local folder and record it in the session, so later jobs of
+    the same session share it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints and work tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
+        root = tempfile.mkdtemp(prefix="wardflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
