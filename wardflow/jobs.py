@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from wardflow.functions.ids import run_of_landing_file
 from wardflow.operators import merge
 from wardflow.operators.chunking import chunk_documents as chunk_documents_of
-from wardflow.plans import audits, dashboard, gold, predictions, text
+from wardflow.plans import audits, dashboard, gold, modeling, predictions, text
+from wardflow.plans import release as release_flow
 from wardflow.plans.layers import OPEN_BEDS_AS_OF, SNAPSHOT_AS_OF, Layers
 from wardflow.schemas import FEEDS, KEY, PREDICTION_COLUMNS
+from wardflow.session import new_work_dir
 from wardflow.sources.tables import read_table, table_exists
 
 
@@ -368,3 +370,102 @@ def validate_run(spark: SparkSession, root: str) -> DataFrame:
             "audit_bed_conflicts": ("warning", audit_bed_conflicts(spark, root)),
         }
     )
+
+
+# --- acuity model ----------------------------------------------------------------------
+
+
+def stable_sample(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.stable_sample(Layers(spark, root).triage_training, 4000)
+
+
+def group_split(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.group_split(Layers(spark, root).triage_training, {"train": 0.75, "test": 0.25})
+
+
+def training_readiness(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.training_readiness(group_split(spark, root), 100, 10)
+
+
+def impute_features(spark: SparkSession, root: str) -> DataFrame:
+    training = Layers(spark, root).triage_training
+    medians, modes = modeling.fit_imputer(training)
+    return modeling.impute(training, medians, modes)
+
+
+def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    imputed = impute_features(spark, root)
+    model = modeling.FeatureModel({}, {}, modeling.fit_categories(imputed))
+    return modeling.encode(imputed, model, scale=False)
+
+
+def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.majority_baseline(Layers(spark, root).triage_training)
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.classification_metrics(model_quality(spark, root))
+
+
+def baseline_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Stored predictions against the majority class on the same scored rows."""
+    lay = Layers(spark, root)
+    rows = predictions.model_quality(lay.predictions, lay.triage_training)
+    majority = modeling.majority_baseline(lay.triage_training).select("predicted_triage_acuity").scalar()
+    baseline_rows = rows.withColumn("predicted_triage_acuity", majority)
+    return modeling.baseline_gate(
+        modeling.classification_metrics(rows), modeling.classification_metrics(baseline_rows)
+    )
+
+
+def train_forest(spark: SparkSession, root: str) -> DataFrame:
+    split = group_split(spark, root)
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    return modeling.held_out_predictions(modeling.train_forest(train), test)
+
+
+def train_triage_model(spark: SparkSession, root: str) -> DataFrame:
+    """The daily training job; a model that passes the baseline gate is saved as a version."""
+    run = release_flow.TrainingRun(Layers(spark, root).triage_training)
+    if run.passed:
+        release_flow.Registry(spark, new_work_dir(spark, "registry")).save(run.trained)
+    return run.report(spark)
+
+
+def _two_releases(spark: SparkSession, root: str) -> release_flow.Registry:
+    """A fresh registry after two daily releases: the first promotes, the second is gated
+    against the champion on the same holdout (the split seed is fixed, so patients never
+    change sides and the champion was never trained on that holdout)."""
+    registry = release_flow.Registry(spark, new_work_dir(spark, "registry"))
+    training = Layers(spark, root).triage_training
+    release_flow.release(spark, training, registry, seed=42)
+    release_flow.release(spark, training, registry, seed=42)
+    return registry
+
+
+def release_triage_model(spark: SparkSession, root: str) -> DataFrame:
+    return _two_releases(spark, root).releases().orderBy("decided_ts", "version")
+
+
+def champion_gate(spark: SparkSession, root: str) -> DataFrame:
+    releases = _two_releases(spark, root).releases()
+    return releases.select(
+        "version", "f1_macro", "balanced_accuracy", "champion_version", "champion_f1_macro",
+        "champion_balanced_accuracy", "promoted",
+    ).orderBy("version")
+
+
+def score_new_encounters(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    registry = release_flow.Registry(spark, new_work_dir(spark, "registry"))
+    outcome = release_flow.release(spark, lay.triage_training, registry)
+    if not outcome["promoted"]:
+        raise release_flow.ScoringError("the trained model was not approved")
+    stored = _stored_predictions(spark, root)
+    return release_flow.score_new_encounters(registry, lay.silver_triage, lay.patient_360, stored)
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    rows = modeling.compare_models(Layers(spark, root).triage_training)
+    return spark.createDataFrame(rows, modeling.COMPARISON_SCHEMA)
