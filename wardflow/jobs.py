@@ -14,10 +14,16 @@ from wardflow.operators import merge
 from wardflow.operators.chunking import chunk_documents as chunk_documents_of
 from wardflow.plans import audits, dashboard, gold, modeling, predictions, text
 from wardflow.plans import release as release_flow
+from wardflow.plans import views
 from wardflow.plans.layers import OPEN_BEDS_AS_OF, SNAPSHOT_AS_OF, Layers
-from wardflow.schemas import FEEDS, KEY, PREDICTION_COLUMNS
+from wardflow.schemas import CHUNK_COLUMNS, FEEDS, KEY, PREDICTION_COLUMNS
+from wardflow.sources import landing as landing_io
+from wardflow.sources.snapshots import SnapshotTable, revision_waves
 from wardflow.session import new_work_dir
-from wardflow.sources.tables import read_table, table_exists
+from wardflow.sources.tables import read_feed, read_table, table_exists
+from wardflow.streaming import refresh
+from wardflow.streaming.layers import Warehouse, run_all
+from wardflow.streaming.refresh import advance_streams, replay_landings
 
 
 # --- silver ----------------------------------------------------------------------------
@@ -469,3 +475,132 @@ def score_new_encounters(spark: SparkSession, root: str) -> DataFrame:
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     rows = modeling.compare_models(Layers(spark, root).triage_training)
     return spark.createDataFrame(rows, modeling.COMPARISON_SCHEMA)
+
+
+# --- landing, streams and refresh ------------------------------------------------------
+
+
+def land_run_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Land every feed's batches into a fresh landing folder; one row per batch."""
+    landing = new_work_dir(spark, "landing")
+    return landing_io.land_run_batches({f: read_feed(spark, root, f) for f in FEEDS}, landing)
+
+
+def run_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Count each run's patients and rows and write its manifest once, after the data."""
+    feeds = {f: read_feed(spark, root, f) for f in FEEDS}
+    landing = new_work_dir(spark, "landing")
+    landing_io.land_run_batches(feeds, landing)
+    landing_io.write_run_manifests(landing_io.run_manifest(feeds), landing)
+    return landing_io.read_manifests(spark, landing)
+
+
+def _bronze_ingest(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    work = new_work_dir(spark, f"bronze-{feed}")
+    landing_io.land_run_batches({feed: read_feed(spark, root, feed)}, f"{work}/landing")
+    wh = Warehouse(spark, f"{work}/warehouse", f"{work}/landing")
+    run_all([wh.start_bronze(feed)])
+    _, schema = FEEDS[feed]
+    return wh.read(f"bronze_{feed}").select(*schema.fieldNames(), "_source_file", "_ingest_ts")
+
+
+def bronze_triage_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_ingest(spark, root, "triage")
+
+
+def bronze_vitals_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_ingest(spark, root, "vitals")
+
+
+def bronze_adt_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_ingest(spark, root, "adt")
+
+
+def bronze_complaints_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_ingest(spark, root, "chief_complaints")
+
+
+def _replayed(spark: SparkSession, root: str, feeds: list[str], advance) -> Warehouse:
+    work = new_work_dir(spark, "replay")
+    wh = Warehouse(spark, f"{work}/warehouse", f"{work}/landing")
+    replay_landings(spark, root, wh.landing, lambda: advance(wh), feeds)
+    return wh
+
+
+def _dedup_stream(spark: SparkSession, root: str, bounded: bool) -> DataFrame:
+    wh = _replayed(spark, root, ["vitals"], lambda w: run_all([w.start_dedup("vitals", bounded)]))
+    return wh.read(f"dedup_{'bounded_' if bounded else ''}vitals")
+
+
+def dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming first-arrival dedup of vitals, one micro-batch per landing."""
+    return _dedup_stream(spark, root, bounded=False)
+
+
+def dedup_events_bounded(spark: SparkSession, root: str) -> DataFrame:
+    return _dedup_stream(spark, root, bounded=True)
+
+
+def _adt_then(*later: str):
+    def advance(wh: Warehouse) -> None:
+        run_all([wh.start_silver("adt")])
+        run_all([getattr(wh, f"start_{name}")() for name in later])
+
+    return advance
+
+
+def patient_location_history_stream(spark: SparkSession, root: str) -> DataFrame:
+    return _replayed(spark, root, ["adt"], _adt_then("history")).history()
+
+
+def department_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
+    return _replayed(spark, root, ["adt"], _adt_then("hourly")).department_hourly()
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every landing, advancing all streams after each; gold is rewritten at the end."""
+    wh = _replayed(spark, root, list(FEEDS), advance_streams)
+    return refresh.daily_refresh(wh, SNAPSHOT_AS_OF)
+
+
+def policy_chunk_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every policy revision in publication order to a chunk table kept as snapshots."""
+    store = SnapshotTable(spark, new_work_dir(spark, "policy-chunks"), CHUNK_COLUMNS)
+    waves = revision_waves(read_table(spark, root, "policy_documents"))
+    count = waves.agg(F.max("_wave")).first()[0] or 0
+    for wave in range(1, count + 1):
+        stored = store.current()
+        table, changes = text.upsert_policy_chunks(stored, waves.where(F.col("_wave") == wave).drop("_wave"))
+        store.commit(table, changes)
+    return store.current()
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    """Materialize each layer table once, then publish the per-layer views over them."""
+    lay = Layers(spark, root)
+    work = new_work_dir(spark, "views")
+    tables = {
+        "bronze_triage": lay.bronze("triage"),
+        "bronze_vitals": lay.bronze("vitals"),
+        "bronze_adt": lay.bronze("adt"),
+        "bronze_chief_complaints": lay.bronze("chief_complaints"),
+        "silver_triage": lay.silver_triage,
+        "silver_triage_quarantine": lay.triage_quarantine,
+        "silver_vitals": lay.silver_vitals,
+        "silver_adt": lay.silver_adt,
+        "silver_chief_complaints": lay.silver_complaints,
+        "silver_patient_location_history": lay.location_history,
+        "gold_patient_360": lay.patient_360,
+        "gold_hospital_command_center": lay.command_center,
+        "gold_department_hourly": lay.department_hourly,
+        "gold_live_alerts": lay.live_alerts,
+        "gold_triage_training": lay.triage_training,
+    }
+    if table_exists(spark, root, "triage_predictions"):
+        tables["model_quality"] = predictions.model_quality(lay.predictions, lay.triage_training)
+        tables["predictions_current"] = predictions.predictions_current(lay.predictions, lay.patient_360)
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{work}/{name}"
+        df.write.parquet(paths[name])
+    return views.publish_views(spark, paths, location=work)
