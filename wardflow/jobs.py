@@ -234,8 +234,8 @@ def _stored_predictions(spark: SparkSession, root: str) -> DataFrame | None:
     return read_table(spark, root, "triage_predictions") if table_exists(spark, root, "triage_predictions") else None
 
 
-def audit_assets(spark: SparkSession, root: str) -> DataFrame:
-    lay = Layers(spark, root)
+def audit_assets(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
     docs = read_table(spark, root, "policy_documents") if table_exists(spark, root, "policy_documents") else None
     assets = {
         ("bronze", "triage"): lay.bronze("triage"),
@@ -259,8 +259,8 @@ def audit_assets(spark: SparkSession, root: str) -> DataFrame:
     return audits.audit_assets(assets)
 
 
-def audit_label_range(spark: SparkSession, root: str) -> DataFrame:
-    lay = Layers(spark, root)
+def audit_label_range(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
     return audits.audit_label_range(
         {
             "silver_triage": (lay.silver_triage, "triage_acuity"),
@@ -269,15 +269,15 @@ def audit_label_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def audit_grain_profile(spark: SparkSession, root: str) -> DataFrame:
-    lay = Layers(spark, root)
+def audit_grain_profile(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
     return audits.audit_grain_profile(
         {"silver_triage": lay.silver_triage, "patient_360": lay.patient_360, "triage_predictions": lay.predictions}
     )
 
 
-def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    lay = Layers(spark, root)
+def audit_unique_keys(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
     return audits.audit_unique_keys(
         {
             "triage_predictions": (lay.predictions, KEY),
@@ -287,17 +287,19 @@ def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def audit_prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
-    lay = Layers(spark, root)
+def audit_prediction_coverage(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
     return audits.audit_prediction_coverage(lay.patient_360, _stored_predictions(spark, root))
 
 
-def audit_bed_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return audits.audit_bed_conflicts(Layers(spark, root).patient_360)
+def audit_bed_conflicts(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
+    return audits.audit_bed_conflicts(lay.patient_360)
 
 
-def audit_freshness(spark: SparkSession, root: str) -> DataFrame:
-    return audits.audit_freshness(Layers(spark, root).command_center, FRESHNESS_AS_OF, max_hours=36)
+def audit_freshness(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
+    return audits.audit_freshness(lay.command_center, FRESHNESS_AS_OF, max_hours=36)
 
 
 def audit_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -319,8 +321,8 @@ def _run_assets(lay: Layers) -> dict[str, DataFrame]:
     }
 
 
-def audit_run_inserts(spark: SparkSession, root: str) -> DataFrame:
-    lay = Layers(spark, root)
+def audit_run_inserts(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
+    lay = lay or Layers(spark, root)
     return audits.audit_run_inserts(lay.table("run_manifests"), _run_assets(lay))
 
 
@@ -362,18 +364,23 @@ def audit_feed_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_run(spark: SparkSession, root: str) -> DataFrame:
-    """Every audit in one report; ``wardflow.plans.audits.enforce`` fails a run on errors."""
+    """Every audit in one report; ``wardflow.plans.audits.enforce`` fails a run on errors.
+
+    The silver and gold tables the audits share are checkpointed once, so each audit
+    reads them instead of recomputing the dedup and snapshot plans.
+    """
+    lay = Layers(spark, root, materialized=True)
     return audits.validate_run(
         {
-            "audit_assets": ("error", audit_assets(spark, root)),
-            "audit_label_range": ("error", audit_label_range(spark, root)),
-            "audit_grain_profile": ("error", audit_grain_profile(spark, root)),
-            "audit_unique_keys": ("error", audit_unique_keys(spark, root)),
-            "audit_prediction_coverage": ("error", audit_prediction_coverage(spark, root)),
-            "audit_freshness": ("error", audit_freshness(spark, root)),
+            "audit_assets": ("error", audit_assets(spark, root, lay)),
+            "audit_label_range": ("error", audit_label_range(spark, root, lay)),
+            "audit_grain_profile": ("error", audit_grain_profile(spark, root, lay)),
+            "audit_unique_keys": ("error", audit_unique_keys(spark, root, lay)),
+            "audit_prediction_coverage": ("error", audit_prediction_coverage(spark, root, lay)),
+            "audit_freshness": ("error", audit_freshness(spark, root, lay)),
             "audit_manifest": ("error", audit_manifest(spark, root)),
-            "audit_run_inserts": ("error", audit_run_inserts(spark, root)),
-            "audit_bed_conflicts": ("warning", audit_bed_conflicts(spark, root)),
+            "audit_run_inserts": ("error", audit_run_inserts(spark, root, lay)),
+            "audit_bed_conflicts": ("warning", audit_bed_conflicts(spark, root, lay)),
         }
     )
 

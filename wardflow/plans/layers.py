@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.dedup import dedup_first_arrival
 from wardflow.operators.quality import gate_ids
 from wardflow.plans import gold, silver
+from wardflow.session import materialize
 from wardflow.sources.tables import read_feed, read_table
 
 # Reporting instants used by the operational snapshot and dashboard defaults.
@@ -32,11 +33,17 @@ class Layers:
         root: str,
         snapshot_as_of: str = SNAPSHOT_AS_OF,
         landed_before: Column | None = None,
+        materialized: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.snapshot_as_of = snapshot_as_of
         self.landed_before = landed_before
+        self.materialized = materialized
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint shared layers when this instance serves a multi-pass job."""
+        return materialize(df) if self.materialized else df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -56,7 +63,7 @@ class Layers:
 
     @cached_property
     def silver_triage(self) -> DataFrame:
-        return silver.triage_rows(self.deduped("triage"))
+        return self._keep(silver.triage_rows(self.deduped("triage")))
 
     @cached_property
     def triage_quarantine(self) -> DataFrame:
@@ -64,15 +71,15 @@ class Layers:
 
     @cached_property
     def silver_vitals(self) -> DataFrame:
-        return silver.vitals_rows(self.deduped("vitals"))
+        return self._keep(silver.vitals_rows(self.deduped("vitals")))
 
     @cached_property
     def silver_adt(self) -> DataFrame:
-        return silver.adt_rows(self.deduped("adt"))
+        return self._keep(silver.adt_rows(self.deduped("adt")))
 
     @cached_property
     def silver_complaints(self) -> DataFrame:
-        return silver.complaint_rows(self.deduped("chief_complaints"))
+        return self._keep(silver.complaint_rows(self.deduped("chief_complaints")))
 
     @cached_property
     def triage_training(self) -> DataFrame:
@@ -80,15 +87,15 @@ class Layers:
 
     @cached_property
     def location_history(self) -> DataFrame:
-        return gold.location_history(self.silver_adt)
+        return self._keep(gold.location_history(self.silver_adt))
 
     @cached_property
     def patient_360(self) -> DataFrame:
-        return gold.patient_360(self.silver_triage, self.silver_vitals, self.silver_complaints, self.location_history)
+        return self._keep(gold.patient_360(self.silver_triage, self.silver_vitals, self.silver_complaints, self.location_history))
 
     @cached_property
     def live_alerts(self) -> DataFrame:
-        return gold.live_alerts(self.silver_vitals, self.patient_360)
+        return self._keep(gold.live_alerts(self.silver_vitals, self.patient_360))
 
     @cached_property
     def command_center(self) -> DataFrame:

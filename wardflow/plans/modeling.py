@@ -23,6 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.session import materialize
 from wardflow.schemas import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES, TRIAGE_FEATURES
 
 SPLIT_SEED = 42
@@ -463,7 +464,7 @@ def candidates(gbt_rounds: int = 100) -> dict[str, tuple[object, bool]]:
 
 def compare_models(training: DataFrame, seed: int = SPLIT_SEED, gbt_rounds: int = 100) -> list[tuple]:
     """Fit every candidate on train, score validation, test the best one once."""
-    split = group_split(training, {"train": 0.6, "validation": 0.2, "test": 0.2}, seed)
+    split = materialize(group_split(training, {"train": 0.6, "validation": 0.2, "test": 0.2}, seed))
     require_ready(training_readiness(split, 150, 30, "train", "validation"))
     train = split.where(F.col("split") == "train")
     val = split.where(F.col("split") == "validation")

@@ -56,3 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/wardflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and cut its lineage (reliable checkpoint).
+
+    Jobs that read one input in several passes (audits, model fitting) call this so the
+    upstream windows and joins run once; the copy lives in the shared checkpoint folder,
+    so a lost executor does not force a recomputation.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/wardflow/rdd-checkpoints")
+    return df.checkpoint(eager=True)
