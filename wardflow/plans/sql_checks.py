@@ -226,3 +226,268 @@ FROM ({SILVER_ADT})
 GROUP BY ALL
 ORDER BY event_hour, department NULLS FIRST, event_type
 """
+
+
+def _round2(expr: str) -> str:
+    """Half-up rounding of the decimal value to two places."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+
+
+_ADMITTED = f"(SELECT * FROM ({PATIENT_360}) WHERE is_currently_admitted)"
+
+KPI_CARD = f"""
+SELECT active_patients, ed_patients, icu_patients, operational_alert_patients,
+       {_round2('avg_triage_acuity_active')} AS avg_triage_acuity_active, snapshot_ts
+FROM ({COMMAND_CENTER})
+"""
+
+DEPARTMENT_CENSUS = f"""
+SELECT coalesce(current_department, 'Unknown') AS department, count(*) AS patient_count,
+       count(*) FILTER (WHERE latest_operational_alert_flag) AS operational_alert_count
+FROM {_ADMITTED} GROUP BY 1 ORDER BY patient_count DESC, department
+"""
+
+DEPARTMENT_RANKING = f"""
+SELECT current_department, count(*) AS patients FROM {_ADMITTED}
+GROUP BY 1 ORDER BY patients DESC, current_department NULLS LAST
+"""
+
+DEPARTMENT_HEADCOUNT = f"""
+SELECT count(*) AS ed_patients FROM {_ADMITTED} WHERE current_department = 'Emergency'
+"""
+
+TRIAGE_MIX = f"""
+SELECT triage_acuity, count(*) AS patients FROM ({PATIENT_360}) GROUP BY 1 ORDER BY 1
+"""
+
+PREDICTION_DISTRIBUTION = """
+SELECT predicted_triage_acuity, count(*) AS predictions FROM triage_predictions GROUP BY 1 ORDER BY 1
+"""
+
+ALERT_ACTIVITY = f"""
+SELECT {_hour_floor('event_ts')} AS alert_hour, source, count(*) AS alert_records,
+       count(*) FILTER (WHERE fall_detected) AS fall_flag_records
+FROM ({LIVE_ALERTS})
+WHERE event_ts >= TIMESTAMPTZ '2024-06-01 00:00:00+00' - INTERVAL 7 DAY
+GROUP BY 1, 2 ORDER BY alert_hour DESC, source LIMIT 100
+"""
+
+ALERT_TREND = f"""
+SELECT alert_hour, sum(alert_records) AS alert_records, sum(fall_flag_records) AS fall_flag_records
+FROM ({ALERT_ACTIVITY}) GROUP BY 1 ORDER BY 1 DESC
+"""
+
+LATEST_ALERTS = f"""
+SELECT patient_id, event_ts, heart_rate, spo2, systolic_bp, temperature_c
+FROM ({LIVE_ALERTS}) ORDER BY event_ts DESC, patient_id, encounter_id LIMIT 50
+"""
+
+FLOW_BY_HOUR = f"""
+SELECT event_hour, event_type, sum(event_count) AS events FROM ({DEPARTMENT_HOURLY})
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+FLOW_PIVOT = f"""
+SELECT event_hour,
+       coalesce(sum(events) FILTER (WHERE event_type = 'A01_ADMIT'), 0) AS A01_ADMIT,
+       coalesce(sum(events) FILTER (WHERE event_type = 'A02_TRANSFER'), 0) AS A02_TRANSFER,
+       coalesce(sum(events) FILTER (WHERE event_type = 'A03_DISCHARGE'), 0) AS A03_DISCHARGE
+FROM ({FLOW_BY_HOUR}) GROUP BY 1 ORDER BY 1
+"""
+
+HOURLY_ADMISSIONS = f"""
+SELECT event_hour AS ts, sum(event_count) AS admissions FROM ({DEPARTMENT_HOURLY})
+WHERE event_type = 'A01_ADMIT' GROUP BY 1 ORDER BY 1
+"""
+
+ADMISSIONS_FORECAST = f"""
+WITH adm AS ({HOURLY_ADMISSIONS}),
+est AS (
+    SELECT max(ts) AS anchor, {_round2('avg(admissions)')} AS estimate FROM adm
+    WHERE ts >= (SELECT max(ts) FROM adm) - INTERVAL 5 HOUR
+)
+SELECT anchor + step * INTERVAL 1 HOUR AS forecast_hour, estimate AS estimated_admissions_per_hour,
+       '6-hour observed moving-average baseline (synthetic demo)' AS method
+FROM est, range(1, 13) AS r(step) ORDER BY 1
+"""
+
+EXECUTIVE_SUMMARY = f"""
+SELECT count(*) AS patient_360_rows,
+       count(*) FILTER (WHERE is_currently_admitted) AS active_patients,
+       count(*) FILTER (WHERE is_currently_admitted AND current_department = 'ICU') AS icu_patients,
+       {_round2('avg(triage_acuity) FILTER (WHERE is_currently_admitted)')} AS avg_active_triage_acuity
+FROM ({PATIENT_360})
+"""
+
+UNSCORED_ENCOUNTERS = f"""
+SELECT DISTINCT p.patient_id, p.encounter_id FROM ({PATIENT_360}) p
+WHERE NOT EXISTS (SELECT 1 FROM triage_predictions t
+                  WHERE t.patient_id = p.patient_id AND t.encounter_id = p.encounter_id)
+"""
+
+MODEL_QUALITY = f"""
+SELECT p.patient_id, p.predicted_triage_acuity, t.triage_acuity AS actual_triage_acuity,
+       CAST(p.predicted_triage_acuity = t.triage_acuity AS INTEGER) AS correct
+FROM triage_predictions p JOIN ({TRIAGE_TRAINING}) t
+  ON p.patient_id = t.patient_id AND p.encounter_id = t.encounter_id
+"""
+
+PREDICTIONS_CURRENT = f"""
+SELECT p.patient_id, p.encounter_id, p.predicted_triage_acuity, c.triage_acuity AS actual_triage_acuity,
+       CAST(p.predicted_triage_acuity = c.triage_acuity AS INTEGER) AS correct
+FROM triage_predictions p JOIN ({PATIENT_360}) c
+  ON p.patient_id = c.patient_id AND p.encounter_id = c.encounter_id
+"""
+
+_KEYWORD_GROUP = """CASE
+    WHEN regexp_matches(lower(chief_complaint_clean), 'chest|palpitation') THEN 'Cardiac-related keyword'
+    WHEN regexp_matches(lower(chief_complaint_clean), 'cough|breath') THEN 'Respiratory keyword'
+    WHEN regexp_matches(lower(chief_complaint_clean), 'abdominal|vomit|nausea') THEN 'Digestive keyword'
+    WHEN regexp_matches(lower(chief_complaint_clean), 'headache|dizz') THEN 'Neurological keyword'
+    WHEN regexp_matches(lower(chief_complaint_clean), 'injury|laceration|fall') THEN 'Injury keyword'
+    ELSE 'Other keyword' END"""
+
+COMPLAINT_KEYWORD_GROUPS = f"""
+SELECT {_KEYWORD_GROUP} AS keyword_group, count(*) AS complaint_records
+FROM ({SILVER_COMPLAINTS}) GROUP BY 1 ORDER BY complaint_records DESC, keyword_group
+"""
+
+COMPLAINT_CATEGORIES = f"""
+SELECT chief_complaint_clean,
+       CASE {_KEYWORD_GROUP}
+           WHEN 'Cardiac-related keyword' THEN 'cardiac' WHEN 'Respiratory keyword' THEN 'respiratory'
+           WHEN 'Digestive keyword' THEN 'gastrointestinal' WHEN 'Neurological keyword' THEN 'neurological'
+           WHEN 'Injury keyword' THEN 'trauma' ELSE 'general' END AS clinical_category
+FROM (SELECT DISTINCT chief_complaint_clean FROM ({SILVER_COMPLAINTS}))
+"""
+
+AUDIT_LABEL_RANGE = f"""
+SELECT 'silver_triage' AS asset, 'triage_acuity' AS column_name,
+       count(*) FILTER (WHERE triage_acuity IS NULL OR triage_acuity NOT BETWEEN 1 AND 5) AS violations,
+       count(*) FILTER (WHERE triage_acuity IS NULL OR triage_acuity NOT BETWEEN 1 AND 5) = 0 AS passed
+FROM ({SILVER_TRIAGE})
+UNION ALL
+SELECT 'triage_predictions', 'predicted_triage_acuity',
+       count(*) FILTER (WHERE predicted_triage_acuity IS NULL OR predicted_triage_acuity NOT BETWEEN 1 AND 5),
+       count(*) FILTER (WHERE predicted_triage_acuity IS NULL OR predicted_triage_acuity NOT BETWEEN 1 AND 5) = 0
+FROM triage_predictions
+"""
+
+AUDIT_GRAIN_PROFILE = f"""
+SELECT 'silver_triage' AS asset, count(*) AS rows, count(DISTINCT patient_id) AS patients,
+       count(DISTINCT (patient_id, encounter_id)) FILTER (WHERE patient_id IS NOT NULL AND encounter_id IS NOT NULL) AS encounters,
+       true AS passed
+FROM ({SILVER_TRIAGE})
+UNION ALL
+SELECT 'patient_360', count(*), count(DISTINCT patient_id),
+       count(DISTINCT (patient_id, encounter_id)) FILTER (WHERE patient_id IS NOT NULL AND encounter_id IS NOT NULL),
+       count(*) = count(DISTINCT patient_id)
+FROM ({PATIENT_360})
+UNION ALL
+SELECT 'triage_predictions', count(*), count(DISTINCT patient_id),
+       count(DISTINCT (patient_id, encounter_id)) FILTER (WHERE patient_id IS NOT NULL AND encounter_id IS NOT NULL),
+       true
+FROM triage_predictions
+"""
+
+AUDIT_MISSING_DEPARTMENT = f"""
+SELECT count(*) AS missing_department FROM {_ADMITTED} WHERE current_department IS NULL
+"""
+
+AUDIT_BED_CONFLICTS = f"""
+SELECT current_department, current_bed_id, count(DISTINCT patient_id) AS patients
+FROM {_ADMITTED} WHERE current_bed_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT patient_id) > 1
+"""
+
+AUDIT_VITALS_LINEAGE = f"""
+WITH checked AS (SELECT * FROM ({PATIENT_360}) WHERE latest_vital_ts IS NOT NULL),
+v AS ({SILVER_VITALS})
+SELECT count(*) AS checked,
+       count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM v WHERE v.patient_id = checked.patient_id AND v.encounter_id = checked.encounter_id
+             AND v.event_ts = checked.latest_vital_ts)) AS violations,
+       count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM v WHERE v.patient_id = checked.patient_id AND v.encounter_id = checked.encounter_id
+             AND v.event_ts = checked.latest_vital_ts)) = 0 AS passed
+FROM checked
+"""
+
+AUDIT_FRESHNESS = f"""
+SELECT count(*) AS row_count, max(snapshot_ts) AS latest_ts,
+       (epoch(TIMESTAMPTZ '2024-06-01 06:00:00+00') - epoch(max(snapshot_ts))) / 3600.0 AS age_hours,
+       coalesce(count(*) = 1 AND max(snapshot_ts) IS NOT NULL
+                AND (epoch(TIMESTAMPTZ '2024-06-01 06:00:00+00') - epoch(max(snapshot_ts))) / 3600.0 BETWEEN -1 AND 36,
+                false) AS passed
+FROM ({COMMAND_CENTER})
+"""
+
+AUDIT_ADT_SEQUENCE = f"""
+WITH ordered AS (
+    SELECT patient_id, encounter_id, event_id, event_type,
+           row_number() OVER (PARTITION BY patient_id, encounter_id ORDER BY event_ts, event_id) AS pos,
+           count(*) OVER (PARTITION BY patient_id, encounter_id) AS n
+    FROM ({SILVER_ADT}) WHERE encounter_id IS NOT NULL
+), breaks AS (
+    SELECT *, CASE WHEN pos = 1 AND event_type <> 'A01_ADMIT' THEN 'not_admit_first'
+                   WHEN pos > 1 AND NOT (event_type = 'A02_TRANSFER' OR (event_type = 'A03_DISCHARGE' AND pos = n))
+                   THEN 'bad_transition' END AS violation
+    FROM ordered
+)
+SELECT patient_id, encounter_id, arg_min(event_id, pos) AS event_id, arg_min(violation, pos) AS violation
+FROM breaks WHERE violation IS NOT NULL GROUP BY 1, 2
+"""
+
+_GATED_FEEDS = {
+    "triage": "triage_events",
+    "vitals": "vitals_events",
+    "adt": "adt_events",
+    "chief_complaints": "complaint_events",
+}
+
+AUDIT_FEED_CONTRACT = "\nUNION ALL\n".join(
+    f"SELECT 'future_event' AS check_name, '{feed}' AS feed, "
+    f"count(*) FILTER (WHERE event_ts > TIMESTAMPTZ '2024-06-01 00:00:00+00') AS violations, "
+    f"count(*) FILTER (WHERE event_ts > TIMESTAMPTZ '2024-06-01 00:00:00+00') = 0 AS passed FROM ({_gated(t)})"
+    for feed, t in _GATED_FEEDS.items()
+) + f"""
+UNION ALL
+SELECT 'bed_outside_pool', 'adt', count(*) FILTER (WHERE NOT ok), count(*) FILTER (WHERE NOT ok) = 0
+FROM (
+    SELECT coalesce(EXISTS (
+        SELECT 1 FROM bed_pools b
+        WHERE regexp_matches(a.bed_id, '^' || b.bed_prefix || '-[0-9]+$')
+          AND regexp_extract(a.bed_id, '^(.+)-([0-9]+)$', 1) = b.bed_prefix
+          AND TRY_CAST(regexp_extract(a.bed_id, '^(.+)-([0-9]+)$', 2) AS DECIMAL(38, 0)) BETWEEN 1 AND b.capacity
+    ), false) AS ok
+    FROM ({_gated('adt_events')}) a WHERE a.bed_id IS NOT NULL
+)
+"""
+
+AUDIT_BED_OVERLAPS = f"""
+WITH stays AS (
+    SELECT row_number() OVER () AS id, bed_id, __START_AT AS s, __END_AT AS e
+    FROM ({PATIENT_LOCATION_HISTORY}) WHERE bed_id IS NOT NULL
+), pairs AS (
+    SELECT a.bed_id, count(*) AS overlapping_pairs FROM stays a JOIN stays b
+      ON a.bed_id = b.bed_id AND a.id < b.id
+     AND a.s < coalesce(b.e, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+     AND b.s < coalesce(a.e, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+    GROUP BY 1
+)
+SELECT p.bed_id, p.overlapping_pairs, (SELECT count(*) FROM stays s WHERE s.bed_id = p.bed_id) AS stays
+FROM pairs p
+"""
+
+AUDIT_PREDICTION_COVERAGE = f"""
+SELECT (SELECT count(*) FROM ({PATIENT_360})) AS current_encounters,
+       (SELECT count(*) FROM ({UNSCORED_ENCOUNTERS})) AS unscored,
+       (SELECT count(*) FROM ({UNSCORED_ENCOUNTERS})) = 0 AS passed
+"""
+
+MAJORITY_BASELINE = f"""
+SELECT triage_acuity AS predicted_triage_acuity, n AS label_rows, total AS train_rows FROM (
+    SELECT triage_acuity, count(*) AS n, sum(count(*)) OVER () AS total
+    FROM ({TRIAGE_TRAINING}) GROUP BY 1
+) ORDER BY n DESC, triage_acuity LIMIT 1
+"""
