@@ -33,3 +33,22 @@ def test_job_matches_sql(spark, request, folder, name, sql):
     actual = rows_of_spark(getattr(jobs, name)(spark, root))
     expected = rows_of_sql(duck(root), sql)
     assert_same_rows(actual, expected)
+
+
+def test_approximate_hourly_flow_is_within_bounds(spark, sf01):
+    exact = {(r[0], r[1], r[2]): (r[3], r[4]) for r in jobs.department_hourly(spark, sf01).collect()}
+    approx = {(r[0], r[1], r[2]): (r[3], r[4]) for r in jobs.department_hourly_approx(spark, sf01).collect()}
+    assert exact.keys() == approx.keys()
+    for key, (events, patients) in exact.items():
+        a_events, a_patients = approx[key]
+        assert a_events == events
+        bound = 1 if patients <= 20 else 0.05 * patients
+        assert abs(a_patients - patients) <= bound, key
+
+
+def test_hourly_admissions_fail_without_admissions(spark):
+    from wardflow.plans.dashboard import hourly_admissions
+
+    empty = spark.createDataFrame([], "event_hour timestamp, department string, event_type string, event_count bigint")
+    with pytest.raises(ValueError):
+        hourly_admissions(empty)
