@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -27,8 +26,6 @@ def spark():
         **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wardflow-test-"))
     yield session
     session.stop()
 

@@ -10,6 +10,7 @@ fault-tolerant location that every executor can reach.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,16 +41,16 @@ def build_session(master: str = "local[*]", app: str = "wardflow", **conf: str)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names it. Only when it is unset (a local session, as in tests) does the
-    library pick a fresh local folder and record it in the session, so later jobs of
-    the same session share it.
+    A cluster names it. Only a session that runs in one process (``local[...]``) may leave it
+    unset; it then gets a fresh temporary folder, which later jobs of the session share.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
-        root = tempfile.mkdtemp(prefix="wardflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
