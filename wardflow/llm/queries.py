@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.near_duplicates import near_duplicates
+from wardflow.llm.repeats import without_repeats
 from wardflow.sources.tables import read_table
 
 
@@ -15,3 +16,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept"
     )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    cut = without_repeats(read_table(spark, root, "documents"), length=400)
+    return cut.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
