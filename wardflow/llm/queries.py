@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.near_duplicates import near_duplicates
+from wardflow.llm.packing import pack
+from wardflow.llm.personal_data import personal_data
 from wardflow.llm.repeats import without_repeats
+from wardflow.llm.resampling import select_by_quality
 from wardflow.sources.tables import read_table
 
 
@@ -24,3 +27,36 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return cut.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def documents_by_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weight of every document under labelled good text, and which ones a weighted draw keeps."""
+    documents = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    chosen = select_by_quality(documents, *quality_labels(read_table(spark, root, "labels")))
+    return chosen.withColumnRenamed("id", "doc_id")
+
+
+def quality_labels(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ids of documents labelled as good and harmless, and of those labelled otherwise."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    ids = labels.where("quality is not null").select(F.col("doc_id").alias("id"), good.alias("good"))
+    return ids.where("good").select("id"), ids.where("not good").select("id")
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds e-mail or IP addresses, payment cards or phone numbers."""
+    found = personal_data(read_table(spark, root, "documents"), mask=False)
+    counts = ["n_email", "n_ip", "n_card", "n_phone"]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document goes in training sequences of 8,192 bytes; texts equal but for case and spacing count as copies."""
+    return pack_documents(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Sequences of 8,192 bytes, with one more byte after each document for its end mark."""
+    words = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
+    cluster = F.when(F.length("text") > 0, F.xxhash64(words))
+    return pack(documents, F.octet_length("text") + 1, cluster, capacity=8192)

@@ -99,14 +99,11 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         at = end
 
 
-def words(texts: Texts, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text's words begin (one more offset at the end).
-
-    Words are runs of bytes other than space and the controls 9 to 13.
-    """
+def word_ranges(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word, a run of bytes other than space and the controls 9 to 13."""
     data, offsets = texts.data, texts.offsets
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(texts.count + 1, np.int64)
+        return np.zeros((2, 0), np.int64)
     solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
@@ -116,8 +113,13 @@ def words(texts: Texts, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]
     begins[firsts] = solid[firsts]
     lasts = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     ends[lasts] = solid[lasts]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return range_hashes(texts.prefix(fold_case), starts, stops), np.searchsorted(starts, offsets)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, A-Z folded, and where each text's words begin (one more offset at the end)."""
+    starts, stops = word_ranges(texts)
+    return range_hashes(texts.prefix(fold_case=True), starts, stops), np.searchsorted(starts, texts.offsets)
 
 
 def shingles(word_hashes: np.ndarray, word_offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
