@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.fingerprints import compared_fingerprints
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.packing import pack
 from wardflow.llm.personal_data import personal_data
 from wardflow.llm.repeats import without_repeats
 from wardflow.llm.resampling import select_by_quality
+from wardflow.llm.warc import read_archives, write_archives
+from wardflow.session import new_work_dir
 from wardflow.sources.tables import read_table
 
 
@@ -60,3 +63,21 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     words = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
     cluster = F.when(F.length("text") > 0, F.xxhash64(words))
     return pack(documents, F.octet_length("text") + 1, cluster, capacity=8192)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order-free fingerprints of all documents, and how they respond to a half-replaced text."""
+    return compared_fingerprints(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives, each distinct payload once, and the records read back."""
+    pages = read_table(spark, root, "pages")
+    pages = pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    path = new_work_dir(spark, "archives")
+    write_archives(pages, path, date="2024-06-01T00:00:00Z")
+    records = read_archives(spark, path)
+    return records.select(
+        F.col("id").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", "refers_to",
+    )
