@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from wardflow.llm.fingerprints import compared_fingerprints
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.packing import pack
 from wardflow.llm.personal_data import personal_data
+from wardflow.llm.pieces import Vocabulary, encode
 from wardflow.llm.repeats import without_repeats
 from wardflow.llm.resampling import select_by_quality
+from wardflow.llm.similar_vectors import similar_vectors
 from wardflow.llm.warc import read_archives, write_archives
 from wardflow.session import new_work_dir
 from wardflow.sources.tables import read_table
@@ -81,3 +85,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", "refers_to",
     )
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more between neighbours."""
+    found = similar_vectors(read_table(spark, root, "embeddings"), cosine=0.9)
+    return found.withColumnsRenamed({"id": "vec_id", "component": "component_id"})
+
+
+def encoded_documents(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document. The vocabulary defaults to the one in the folder TOKENIZER_DIR names."""
+    vocabulary = Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    return encode(texts, vocabulary).withColumnRenamed("id", "doc_id")
