@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wardflow.llm.fingerprints import compared_fingerprints
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.packing import pack
+from wardflow.llm.page_text import page_texts
+from wardflow.llm.page_text import train as train_extractor
 from wardflow.llm.personal_data import personal_data
 from wardflow.llm.pieces import Vocabulary, encode
 from wardflow.llm.repeats import without_repeats
@@ -98,3 +100,10 @@ def encoded_documents(spark: SparkSession, root: str, model_file: str | None = N
     vocabulary = Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
     return encode(texts, vocabulary).withColumnRenamed("id", "doc_id")
+
+
+def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    texts = page_texts(pages, train_extractor(spark))
+    return texts.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
