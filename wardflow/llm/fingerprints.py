@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.work import stored
 
 IDENTITY_LANES = 8
-HASHES = 2
+HASHES = 1
 LOW_BITS = (1 << 32) - 1
 EVEN_BITS = (1 << 32) + 1  # the lowest bit of either half
 
@@ -110,8 +110,10 @@ def next_ids(ids: DataFrame, key: str = "id") -> DataFrame:
     return inside.join(firsts, "part").withColumn("next_id", F.coalesce("next_id", "after")).drop("part", "after")
 
 
-def with_spliced_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``next_id``, ``text`` and ``edited``: the text with its second half taken from the next document.
+def with_spliced_texts(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """``id``, ``text`` and ``edited`` (the text with its second half taken from the next document), and each id's ``next_id``.
 
     The last floor(n / 2) characters are replaced by as many of the first ones of the next document in
     descending order of ids. Rows without an id are left out; of rows that repeat an id the longest text counts.
@@ -120,28 +122,25 @@ def with_spliced_texts(documents: DataFrame, id_column: str = "doc_id", text_col
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
     lengths = rows.groupBy("id").agg(F.max(F.length("text")).alias("n"))
-    needs = next_ids(lengths).select(F.col("next_id").alias("id"), F.col("id").alias("for_id"), F.floor(F.col("n") / 2).alias("need"))
+    order = next_ids(lengths)
+    needs = order.select(F.col("next_id").alias("id"), F.col("id").alias("for_id"), F.floor(F.col("n") / 2).alias("need"))
     longest = rows.groupBy("id").agg(F.max(F.struct(F.length("text").alias("n"), "text")).alias("own")).select("id", "own.*")
     given = longest.join(needs, "id").select(
-        F.col("for_id").alias("id"), F.col("id").alias("next_id"), F.left("text", F.col("need").cast("int")).alias("given")
+        F.col("for_id").alias("id"), F.left("text", F.col("need").cast("int")).alias("given")
     )
     head = F.left("text", (F.col("n") - F.floor(F.col("n") / 2)).cast("int"))
-    return longest.join(given, "id").select("id", "next_id", "text", F.concat(head, "given").alias("edited"))
+    spliced = longest.join(given, "id").select("id", "text", F.concat(head, "given").alias("edited"))
+    return spliced, order.select("id", "next_id")
 
 
 def compared_fingerprints(documents: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its spliced text, and how alike they and the next document's are."""
-    spliced = with_spliced_texts(documents)
-    both = spliced.select(
-        "id",
-        F.explode(
-            F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
-        ).alias("v"),
-    ).select("id", "v.*")
-    found = fingerprints(both, ["id", "version"]).groupBy("id")
-    found = found.agg(*(F.max(F.when(F.col("version") == k, F.col("fingerprint"))).alias(n) for k, n in enumerate(("own", "edited"))))
-    facts = spliced.select("id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    known = stored(facts.join(found, "id"), "fingerprints")
+    spliced, order = with_spliced_texts(documents)
+    facts = spliced.select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    # All of these are partitioned by id already, so the joins shuffle nothing.
+    own = fingerprints(spliced.select("id", "text"), ["id"]).withColumnRenamed("fingerprint", "own")
+    edited = fingerprints(spliced.select("id", F.col("edited").alias("text")), ["id"]).withColumnRenamed("fingerprint", "edited")
+    known = stored(facts.join(own, "id").join(edited, "id").join(order, "id"), "fingerprints")
     following = known.select(F.col("id").alias("next_id"), F.col("own").alias("following"))
     return known.join(following, "next_id").select(
         "id", "n_chars", "edited_sha256",
