@@ -37,9 +37,15 @@ def _pairs(text: Column) -> Column:
 
 
 def _identity(text: Column) -> list[Column]:
-    hashes = [F.transform(F.split(text, "\n"), lambda p, k=k: F.xxhash64(F.lit(k), p)) for k in range(IDENTITY_LANES)]
-    low = F.lit(LOW_BITS)
-    return [F.aggregate(h, F.lit(0).cast("long"), lambda s, x: (s + x.bitwiseAND(low)).bitwiseAND(low)) for h in hashes]
+    paragraphs, low = F.split(text, "\n"), F.lit(LOW_BITS)
+
+    def lane(k: int) -> Column:
+        def add(total: Column, paragraph: Column) -> Column:
+            return (total + F.xxhash64(F.lit(k), paragraph).bitwiseAND(low)).bitwiseAND(low)
+
+        return F.aggregate(paragraphs, F.lit(0).cast("long"), add)
+
+    return [lane(k) for k in range(IDENTITY_LANES)]
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:

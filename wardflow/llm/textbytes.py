@@ -128,14 +128,18 @@ def shingles(word_hashes: np.ndarray, word_offsets: np.ndarray, size: int) -> tu
     n = len(word_hashes)
     keep = np.repeat(word_offsets[1:], counts) - np.arange(n) >= size
     total = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         total[: n - k] += word_hashes[k:] * U64(pow(0xA0761D6478BD642F, k + 1, 2**64))
     text = np.repeat(np.arange(len(counts)), counts)
     found, owner = mix(total[keep]), text[keep]
-    for row in np.flatnonzero((counts > 0) & (counts < size)):
-        own = word_hashes[word_offsets[row] : word_offsets[row + 1]]
-        short = sum(int(h) * pow(0xE7037ED1A0B428DB, k + 1, 2**64) for k, h in enumerate(own)) % 2**64
-        found, owner = np.append(found, mix(np.array([short], np.uint64))), np.append(owner, row)
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    if len(short):
+        own = (counts < size)[text]
+        place = (np.arange(n) - word_offsets[text])[own]
+        factors = np.array([pow(0xE7037ED1A0B428DB, k + 1, 2**64) for k in range(size)], dtype=np.uint64)
+        starts = np.cumsum(counts[short]) - counts[short]
+        whole = np.add.reduceat(word_hashes[own] * factors[place], starts)
+        found, owner = np.append(found, mix(whole)), np.append(owner, short)
     return found, owner
 
 
