@@ -185,45 +185,48 @@ def encode_words(texts: Texts, vocabulary: Vocabulary, trie: Trie) -> tuple[np.n
     score = np.concatenate([trie.score[node], np.full(unknown.sum(), vocabulary.missing_score)])
     piece = np.concatenate([trie.piece[node], np.full(unknown.sum(), -1, dtype=np.int32)])
 
+    # Short keys are sorted in linear time.
     distance = begin - starts[np.cumsum(word)[begin] - 1]
-    order = np.argsort(distance.astype(np.int32), kind="stable")
-    begin, end, score, piece = begin[order], end[order], score[order], piece[order]
+    distance = distance.astype(np.int16 if distance.max() < 2**15 else np.int64)
+    order = np.argsort(distance, kind="stable")
+    begin, end, score, piece = begin[order], end[order] - 1, score[order], piece[order]
     steps = np.flatnonzero(np.diff(distance[order], prepend=-1, append=-1))
-    best = np.full(size + 1, -np.inf)
-    back, chosen = np.zeros(size + 1, dtype=np.int64), np.zeros(size + 1, dtype=np.int32)
-    total = np.zeros(size + 1)
+    # A boundary is kept at the byte before it, which belongs to one word only.
+    best = np.full(size, -np.inf)
+    back, chosen = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int32)
     for low, high in zip(steps[:-1], steps[1:]):
-        b, e = begin[low:high], end[low:high]
-        reached = total[b] + score[low:high]
-        better = reached > best[e]
-        e = e[better]
-        best[e], back[e], chosen[e] = reached[better], b[better], piece[low:high][better]
-        inner = e[e < size]
-        inner = inner[~word[inner]]
-        total[inner] = best[inner]
-
-    on_path, at, floor = np.zeros(size + 1, dtype=bool), ends, starts
+        b, e, reached = begin[low:high], end[low:high], score[low:high]
+        if low:
+            reached = reached + best[b - 1]
+            better = np.flatnonzero(reached > best[e])
+            b, e, reached = b[better], e[better], reached[better]
+            chosen[e] = piece[low:high][better]
+        else:
+            chosen[e] = piece[:high]
+        best[e], back[e] = reached, b
+
+    on_path, at, floor = np.zeros(size, dtype=bool), ends - 1, starts
     while len(at):
         on_path[at] = True
         at = back[at]
         going = at > floor
-        at, floor = at[going], floor[going]
+        at, floor = at[going] - 1, floor[going]
     last = np.flatnonzero(on_path)
     ids, width = chosen[last], np.ones(len(last), dtype=np.int64)
     missing = np.flatnonzero(ids < 0)
     if len(missing) and vocabulary.byte_ids:
-        width[missing] = last[missing] - back[last[missing]]
+        width[missing] = last[missing] + 1 - back[last[missing]]
     place = np.cumsum(width) - width
     out = np.repeat(ids, width)
     if len(missing):
         if vocabulary.byte_ids:
             of_byte = np.array([vocabulary.byte_ids[b] for b in range(256)], dtype=np.int32)
-            source = np.repeat(last - width, width) + np.arange(len(out)) - np.repeat(place, width)
+            source = np.repeat(last + 1 - width, width) + np.arange(len(out)) - np.repeat(place, width)
             spelled = np.repeat(ids < 0, width)
             out[spelled] = of_byte[data[source[spelled]]]
         else:
             out[out < 0] = vocabulary.unknown
-    return out, np.append(place, len(out))[np.searchsorted(last, offsets, side="right")]
+    return out, np.append(place, len(out))[np.searchsorted(last, offsets)]
 
 
 class Decoder:
