@@ -29,7 +29,7 @@ CATEGORY_OF_GROUP = {
 
 def trim_spaces(text: Column) -> Column:
     """Strip leading and trailing U+0020 spaces only (tabs and newlines stay)."""
-    return F.regexp_replace(text, r"^ +| +$", "")
+    return F.trim(text)
 
 
 def clean_complaint(text: Column) -> Column:

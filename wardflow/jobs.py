@@ -14,7 +14,7 @@ from wardflow.operators import merge
 from wardflow.operators.chunking import chunk_documents as chunk_documents_of
 from wardflow.plans import audits, dashboard, gold, modeling, predictions, text
 from wardflow.plans import release as release_flow
-from wardflow.plans import views
+from wardflow.plans import stays, views
 from wardflow.plans.layers import OPEN_BEDS_AS_OF, SNAPSHOT_AS_OF, Layers
 from wardflow.schemas import CHUNK_COLUMNS, FEEDS, KEY, PREDICTION_COLUMNS
 from wardflow.sources import landing as landing_io
@@ -60,6 +60,14 @@ def patient_location_history(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).location_history
 
 
+def encounter_length_of_stay(spark: SparkSession, root: str) -> DataFrame:
+    return stays.encounter_length_of_stay(Layers(spark, root).location_history)
+
+
+def bed_occupancy_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return stays.bed_occupancy_timeline(Layers(spark, root).location_history, read_table(spark, root, "bed_pools"))
+
+
 def latest_vitals_per_encounter(spark: SparkSession, root: str) -> DataFrame:
     return gold.latest_vitals(Layers(spark, root).silver_vitals)
 

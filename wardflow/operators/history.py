@@ -45,7 +45,8 @@ def scd2_history(
     )
     by_time = Window.partitionBy(*keys).orderBy("_seq")
     peers = by_time.rangeBetween(Window.currentRow, Window.currentRow)
-    later = by_time.rangeBetween(1, Window.unboundedFollowing)
+    # Backwards in time the later rows form a growing frame, which costs one step a row.
+    later = Window.partitionBy(*keys).orderBy(F.desc("_seq")).rangeBetween(Window.unboundedPreceding, -1)
     versions = rows.select(
         *columns,
         F.max(tiebreak).over(peers).alias("_winner"),

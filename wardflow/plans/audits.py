@@ -294,8 +294,8 @@ def audit_feed_contract(feeds: Mapping[str, DataFrame], bed_pools: DataFrame, as
         for feed, df in feeds.items()
     ]
     beds = feeds["adt"].where(F.col("bed_id").isNotNull()).select(
-        F.regexp_extract("bed_id", r"^(.+)-([0-9]+)$", 1).alias("bed_prefix"),
-        F.regexp_extract("bed_id", r"^(.+)-([0-9]+)$", 2).alias("_num"),
+        F.regexp_extract("bed_id", r"^(.+)-([0-9]+)\z", 1).alias("bed_prefix"),
+        F.regexp_extract("bed_id", r"^(.+)-([0-9]+)\z", 2).alias("_num"),
     )
     # bed_pools has one row per department: a fixed, small lookup.
     pools = F.broadcast(bed_pools.select("bed_prefix", "capacity"))

@@ -141,15 +141,15 @@ def command_center(p360: DataFrame, as_of: str | Column) -> DataFrame:
     ).withColumn("snapshot_ts", snapshot)
 
 
-def department_hourly(silver_adt: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def department_hourly(silver_adt: DataFrame, approximate: bool = False) -> DataFrame:
     """Events and distinct patients per UTC hour, department and event type.
 
     ``approximate=True`` replaces the exact distinct count (which shuffles every
-    (group, patient) pair) with a HyperLogLog++ sketch merged map-side; ``rsd`` 0.02
-    keeps every group within 5% with a wide margin.
+    (group, patient) pair) with a HyperLogLog sketch merged map-side. A sketch of 2**14 registers has a standard
+    error of 0.8%, which keeps every group within 5%.
     """
     patients = (
-        F.approx_count_distinct("patient_id", rsd) if approximate else F.countDistinct("patient_id")
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", 14)) if approximate else F.countDistinct("patient_id")
     ).cast("bigint")
     return (
         silver_adt.groupBy(hour_floor(F.col("event_ts")).alias("event_hour"), "department", "event_type")

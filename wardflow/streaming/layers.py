@@ -28,7 +28,7 @@ from wardflow.plans import silver
 from wardflow.schemas import FEEDS, KEY
 from wardflow.sources.landing import JSON_TIMESTAMP_FORMAT, landing_file_of
 from wardflow.sources.tables import path_exists
-from wardflow.functions.time import hour_floor, utc_date
+from wardflow.functions.time import utc_date
 
 SILVER_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "triage": silver.triage_rows,
@@ -175,13 +175,12 @@ class Warehouse:
         """
         log = self.path("gold_department_hourly_log")
         stream = self.table_stream("silver_adt").withWatermark("event_ts", DEFAULT_DELAY)
-        groups = stream.groupBy(
-            hour_floor(F.col("event_ts")).alias("event_hour"), "department", "event_type"
-        ).agg(F.count(F.lit(1)).alias("event_count"), F.collect_set("patient_id").alias("_patients"))
+        # Only a window expression ties the state to the watermark, so that closed hours leave it.
+        groups = stream.groupBy(F.window("event_ts", "1 hour").alias("_hour"), "department", "event_type").agg(F.count(F.lit(1)).alias("event_count"), F.collect_set("patient_id").alias("_patients"))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             out = batch.select(
-                "event_hour",
+                F.col("_hour.start").alias("event_hour"),
                 "department",
                 "event_type",
                 F.col("event_count").cast("bigint"),
