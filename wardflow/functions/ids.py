@@ -25,7 +25,3 @@ def run_prefix_candidates(patient_id: Column) -> Column:
 def run_of_landing_file(landing_file: Column) -> Column:
     """The run id inside ``.../batch_<run_id>_<nnnn>.json``: between 'batch_' and the last '_'."""
     return F.regexp_extract(landing_file, r"batch_(.*)_[^_/]*$", 1)
-
-
-def batch_of_landing_file(landing_file: Column) -> Column:
-    return F.regexp_extract(landing_file, r"batch_.*_([0-9]+)\.json$", 1).cast("int")

@@ -6,13 +6,16 @@ function returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.ids import run_of_landing_file
 from wardflow.operators import merge
 from wardflow.operators.chunking import chunk_documents as chunk_documents_of
-from wardflow.plans import audits, dashboard, gold, modeling, predictions, text
+from wardflow.plans import audits, dashboard, deliveries, gold, modeling, predictions, text
 from wardflow.plans import release as release_flow
 from wardflow.plans import stays, views
 from wardflow.plans.layers import OPEN_BEDS_AS_OF, SNAPSHOT_AS_OF, Layers
@@ -23,7 +26,6 @@ from wardflow.session import new_work_dir
 from wardflow.sources.tables import read_feed, read_table, table_exists
 from wardflow.streaming import refresh
 from wardflow.streaming.layers import Warehouse, run_all
-from wardflow.streaming.refresh import advance_streams, replay_landings
 
 
 # --- silver ----------------------------------------------------------------------------
@@ -68,6 +70,22 @@ def bed_occupancy_timeline(spark: SparkSession, root: str) -> DataFrame:
     return stays.bed_occupancy_timeline(Layers(spark, root).location_history, read_table(spark, root, "bed_pools"))
 
 
+def readmissions(spark: SparkSession, root: str) -> DataFrame:
+    return stays.readmissions(Layers(spark, root).location_history)
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.feed_reconciliation({feed: read_feed(spark, root, feed) for feed in FEEDS})
+
+
+def triage_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Store silver triage, append the events it lost, and return those."""
+    lay = Layers(spark, root)
+    table = f"{new_work_dir(spark, 'triage-backfill')}/silver_triage"
+    lay.silver_triage.write.parquet(table)
+    return deliveries.replay_into(table, deliveries.triage_backfill(lay.bronze("triage")))
+
+
 def latest_vitals_per_encounter(spark: SparkSession, root: str) -> DataFrame:
     return gold.latest_vitals(Layers(spark, root).silver_vitals)
 
@@ -188,6 +206,11 @@ def model_quality(spark: SparkSession, root: str) -> DataFrame:
     return predictions.model_quality(lay.predictions, lay.triage_training)
 
 
+def release_quality(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return predictions.release_quality(lay.predictions, lay.table("prediction_scorings"), lay.triage_training)
+
+
 def predictions_current(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     return predictions.predictions_current(lay.predictions, lay.patient_360)
@@ -535,15 +558,23 @@ def bronze_complaints_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _bronze_ingest(spark, root, "chief_complaints")
 
 
-def _replayed(spark: SparkSession, root: str, feeds: list[str], advance) -> Warehouse:
-    work = new_work_dir(spark, "replay")
+def _landed(spark: SparkSession, root: str, feeds: Sequence[str]) -> Warehouse:
+    """A new warehouse beside a landing folder in which every batch of ``feeds`` waits."""
+    work = new_work_dir(spark, "warehouse")
     wh = Warehouse(spark, f"{work}/warehouse", f"{work}/landing")
-    replay_landings(spark, root, wh.landing, lambda: advance(wh), feeds)
+    landing_io.land_run_batches({f: read_feed(spark, root, f) for f in feeds}, wh.landing)
+    return wh
+
+
+def _silver_stream(spark: SparkSession, root: str, feed: str) -> Warehouse:
+    wh = _landed(spark, root, [feed])
+    wh.advance_by_landing("silver", [feed], wh.start_silver)
     return wh
 
 
 def _dedup_stream(spark: SparkSession, root: str, bounded: bool) -> DataFrame:
-    wh = _replayed(spark, root, ["vitals"], lambda w: run_all([w.start_dedup("vitals", bounded)]))
+    wh = _landed(spark, root, ["vitals"])
+    wh.advance_by_landing("dedup", ["vitals"], partial(wh.start_dedup, bounded=bounded))
     return wh.read(f"dedup_{'bounded_' if bounded else ''}vitals")
 
 
@@ -556,26 +587,28 @@ def dedup_events_bounded(spark: SparkSession, root: str) -> DataFrame:
     return _dedup_stream(spark, root, bounded=True)
 
 
-def _adt_then(*later: str):
-    def advance(wh: Warehouse) -> None:
-        run_all([wh.start_silver("adt")])
-        run_all([getattr(wh, f"start_{name}")() for name in later])
-
-    return advance
-
-
 def patient_location_history_stream(spark: SparkSession, root: str) -> DataFrame:
-    return _replayed(spark, root, ["adt"], _adt_then("history")).history()
+    wh = _silver_stream(spark, root, "adt")
+    run_all([wh.start_history()])
+    return wh.history()
 
 
 def department_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
-    return _replayed(spark, root, ["adt"], _adt_then("hourly")).department_hourly()
+    wh = _silver_stream(spark, root, "adt")
+    run_all([wh.start_hourly()])
+    return wh.department_hourly()
+
+
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Alert episodes kept up to date from the stream of bedside readings."""
+    wh = _silver_stream(spark, root, "vitals")
+    run_all([wh.start_episodes()])
+    return wh.episodes()
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every landing, advancing all streams after each; gold is rewritten at the end."""
-    wh = _replayed(spark, root, list(FEEDS), advance_streams)
-    return refresh.daily_refresh(wh, SNAPSHOT_AS_OF)
+    """One refresh of an empty warehouse over every landing of ``root``."""
+    return refresh.daily_refresh(_landed(spark, root, list(FEEDS)), SNAPSHOT_AS_OF)
 
 
 def policy_chunk_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,9 @@ per distinct ``landed_ts``):
 * the watermark of a batch is the greatest ``event_ts`` seen in earlier batches minus
   the allowed delay; a row is late if its ``event_ts`` is at or before that watermark
   (nothing in the first batch is late);
-* each ``event_id`` is represented by its first arrival (earliest ``landed_ts``, then
-  smallest ``landing_file``); a later copy never replaces it, even when corrected;
-* the first arrival is emitted unless it is late.
+* late rows are dropped first and do not count as seen;
+* each ``event_id`` is represented by the first arrival among its other rows (earliest
+  ``landed_ts``, then smallest ``landing_file``); a later copy never replaces it, even when corrected.
 
 The streaming form uses Spark's own event-time watermark and state store. The batch
 form recomputes the same answer from the landed tables: the watermark of each landing
@@ -40,6 +40,15 @@ def landing_watermarks(gated: DataFrame, delay: str = DEFAULT_DELAY) -> DataFram
     )
 
 
+def mark_late(gated: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """``gated`` with ``_late``: whether the row came after its landing's watermark had passed it."""
+    marks = landing_watermarks(gated, delay)
+    # One row per landing batch: bounded by the number of batches, safe to broadcast.
+    marked = gated.join(F.broadcast(marks), "landed_ts", "left")
+    late = F.coalesce(F.col("event_ts") <= F.col(_LATE_AT), F.lit(False))
+    return marked.select(*gated.columns, late.alias("_late"))
+
+
 def dedup_first_arrival(
     gated: DataFrame,
     key: str = "event_id",
@@ -51,18 +60,16 @@ def dedup_first_arrival(
     ``output`` names the columns to keep (default: all input columns but the landing ones).
     """
     cols = output or [c for c in gated.columns if c not in ("landing_file", "landed_ts")]
-    marks = landing_watermarks(gated, delay)
-    # One row per landing batch: bounded by the number of batches, safe to broadcast.
-    marked = gated.join(F.broadcast(marks), "landed_ts", "left")
+    return first_arrival(mark_late(gated, delay).where("not _late").drop("_late"), key).select(*cols)
+
+
+def first_arrival(gated: DataFrame, key: str = "event_id") -> DataFrame:
+    """The row of each ``key`` that landed first; copies within one file are told apart by their values."""
     others = [c for c in gated.columns if c not in (key, "landed_ts", "landing_file")]
     first = Window.partitionBy(key).orderBy(
         "landed_ts", "landing_file", *[F.col(c).asc_nulls_first() for c in others]
     )
-    ranked = marked.withColumn("_arrival", F.row_number().over(first))
-    kept = ranked.where(F.col("_arrival") == 1).where(
-        F.col(_LATE_AT).isNull() | (F.col("event_ts") > F.col(_LATE_AT))
-    )
-    return kept.select(*cols)
+    return gated.withColumn("_arrival", F.row_number().over(first)).where("_arrival = 1").drop("_arrival")
 
 
 def dedup_stream(

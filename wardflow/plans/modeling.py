@@ -244,49 +244,44 @@ def majority_baseline(train: DataFrame) -> DataFrame:
 
 def classification_metrics(
     df: DataFrame, truth: str = "actual_triage_acuity", prediction: str = "predicted_triage_acuity",
-    patient: str = "patient_id",
+    patient: str = "patient_id", by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Accuracy, balanced accuracy and macro precision/recall/F1, with row and patient counts.
 
-    Per-label counts come from the confusion matrix (at most labels x labels cells);
-    macro means run over labels present in truth or predictions, balanced accuracy over
-    labels present in truth. A zero denominator gives 0.
+    One row, or one for each value of the columns ``by``. Macro means run over labels present in truth or
+    predictions, balanced accuracy over labels present in truth. A zero denominator gives 0. ``df`` is
+    read once: rows are first counted by patient, truth and prediction, and all else follows from that.
     """
-    conf = df.groupBy(F.col(truth).alias("t"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("n"))
-    per_label = (
-        conf.select(F.col("t").alias("label"), F.col("n").alias("truth_n"), F.lit(0).alias("pred_n"),
-                    F.when(F.col("t") == F.col("p"), F.col("n")).otherwise(0).alias("tp"))
-        .unionByName(conf.select(F.col("p").alias("label"), F.lit(0).alias("truth_n"), F.col("n").alias("pred_n"),
-                                 F.lit(0).alias("tp")))
-        .groupBy("label")
-        .agg(F.sum("truth_n").alias("truth_n"), F.sum("pred_n").alias("pred_n"), F.sum("tp").alias("tp"))
-    )
+    cell = F.struct(F.col(truth).alias("t"), F.col(prediction).alias("p"))
+    cells = df.groupBy(*by, F.col(patient).alias("_patient"), cell.alias("cell")).agg(F.count("*").alias("n"))
+    # A patient counts in the first of its cells only.
+    of_patient = Window.partitionBy(*by, "_patient").orderBy("cell")
+    first = ((F.row_number().over(of_patient) == 1) & F.col("_patient").isNotNull()).cast("bigint")
+    cells = cells.withColumn("patients", first).groupBy(*by, "cell").agg(F.sum("n").alias("n"), F.sum("patients").alias("patients"))
+
+    none = F.lit(0).cast("bigint")
+    hits = F.when(F.col("cell.t") == F.col("cell.p"), F.col("n")).otherwise(none)
+    as_truth = F.struct(F.col("cell.t").alias("label"), F.col("n").alias("truth_n"), none.alias("pred_n"), hits.alias("tp"), "patients")
+    as_prediction = F.struct(F.col("cell.p").alias("label"), none.alias("truth_n"), F.col("n").alias("pred_n"), none.alias("tp"), none.alias("patients"))
+    sums = [F.sum(c).alias(c) for c in ("truth_n", "pred_n", "tp", "patients")]
+    labels = cells.select(*by, F.inline(F.array(as_truth, as_prediction))).groupBy(*by, "label").agg(*sums)
+
     precision = F.when(F.col("pred_n") > 0, F.col("tp") / F.col("pred_n")).otherwise(0.0)
     recall = F.when(F.col("truth_n") > 0, F.col("tp") / F.col("truth_n")).otherwise(0.0)
-    scored = per_label.select("truth_n", "tp", precision.alias("p"), recall.alias("r"))
+    scored = labels.select(*by, "truth_n", "tp", "patients", precision.alias("p"), recall.alias("r"))
     f1 = F.when(F.col("p") + F.col("r") > 0, 2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r"))).otherwise(0.0)
-    label_stats = scored.agg(
-        F.sum("tp").alias("_tp"),
-        F.sum("truth_n").alias("_rows"),
-        F.avg("p").alias("precision_macro"),
-        F.avg("r").alias("recall_macro"),
-        F.avg(f1).alias("f1_macro"),
-        F.avg(F.when(F.col("truth_n") > 0, F.col("r"))).alias("balanced_accuracy"),
-    )
-    patients = df.agg(F.countDistinct(patient).alias("patients"))
-    cols = ["_tp", "_rows", "precision_macro", "recall_macro", "f1_macro", "balanced_accuracy"]
-    both = label_stats.select(*cols, F.lit(None).cast("bigint").alias("patients")).unionByName(
-        patients.select(*[F.lit(None).cast("double").alias(c) for c in cols], F.col("patients").cast("bigint"))
-    )
-    row = both.agg(*[F.max(c).alias(c) for c in [*cols, "patients"]])
-    return row.select(
-        F.when(F.col("_rows") > 0, F.col("_tp") / F.col("_rows")).otherwise(0.0).cast("double").alias("accuracy"),
-        F.coalesce(F.col("balanced_accuracy"), F.lit(0.0)).cast("double").alias("balanced_accuracy"),
-        F.coalesce(F.col("precision_macro"), F.lit(0.0)).cast("double").alias("precision_macro"),
-        F.coalesce(F.col("recall_macro"), F.lit(0.0)).cast("double").alias("recall_macro"),
-        F.coalesce(F.col("f1_macro"), F.lit(0.0)).cast("double").alias("f1_macro"),
-        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("patients"), F.lit(0)).cast("bigint").alias("patients"),
+
+    def or_zero(value: Column, kind: str) -> Column:
+        return F.coalesce(value, F.lit(0)).cast(kind)
+
+    return scored.groupBy(*by).agg(
+        or_zero(F.try_divide(F.sum("tp"), F.sum("truth_n")), "double").alias("accuracy"),
+        or_zero(F.avg(F.when(F.col("truth_n") > 0, F.col("r"))), "double").alias("balanced_accuracy"),
+        or_zero(F.avg("p"), "double").alias("precision_macro"),
+        or_zero(F.avg("r"), "double").alias("recall_macro"),
+        or_zero(F.avg(f1), "double").alias("f1_macro"),
+        or_zero(F.sum("truth_n"), "bigint").alias("rows"),
+        or_zero(F.sum("patients"), "bigint").alias("patients"),
     )
 
 

@@ -7,6 +7,8 @@ builders at the bottom recompute a silver table from the landed feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,18 @@ def _valid_triage() -> F.Column:
     return F.coalesce(acuity & age, F.lit(False))
 
 
+# What a deduplicated row of each feed must satisfy to enter its silver table.
+ACCEPTED: dict[str, Callable[[], F.Column]] = {
+    "triage": _valid_triage,
+    "vitals": lambda: F.col("patient_id").isNotNull() & F.col("encounter_id").isNotNull(),
+    "adt": lambda: F.coalesce(F.col("event_type").isin(ADT_TYPES), F.lit(False)),
+    "chief_complaints": lambda: F.coalesce(F.length(trim_spaces(F.col("chief_complaint_raw"))) > 0, F.lit(False)),
+}
+
+
 def triage_rows(deduped: DataFrame) -> DataFrame:
     """Accepted triage events with shock index, pulse pressure, arrival date and hour."""
-    return deduped.where(_valid_triage()).select(
+    return deduped.where(ACCEPTED["triage"]()).select(
         *TRIAGE_COLS,
         shock_index(F.col("heart_rate"), F.col("systolic_bp")).alias("shock_index"),
         pulse_pressure(F.col("systolic_bp"), F.col("diastolic_bp")).alias("pulse_pressure"),
@@ -74,7 +85,7 @@ def vitals_rows(deduped: DataFrame) -> DataFrame:
     flag = operational_alert(
         F.col("spo2"), F.col("heart_rate"), F.col("systolic_bp"), F.col("temperature_c"), F.col("fall_detected")
     )
-    return deduped.where(F.col("patient_id").isNotNull() & F.col("encounter_id").isNotNull()).select(
+    return deduped.where(ACCEPTED["vitals"]()).select(
         *VITALS_COLS,
         flag.alias("operational_alert_flag"),
         utc_date(F.col("event_ts")).alias("vital_date"),
@@ -83,15 +94,14 @@ def vitals_rows(deduped: DataFrame) -> DataFrame:
 
 def adt_rows(deduped: DataFrame) -> DataFrame:
     """Admit, transfer and discharge events (exact, case-sensitive types) with their date."""
-    return deduped.where(F.col("event_type").isin(ADT_TYPES)).select(
+    return deduped.where(ACCEPTED["adt"]()).select(
         *ADT_COLS, utc_date(F.col("event_ts")).alias("event_date")
     )
 
 
 def complaint_rows(deduped: DataFrame) -> DataFrame:
     """Non-blank complaints with the space-trimmed, lower-cased text."""
-    trimmed = trim_spaces(F.col("chief_complaint_raw"))
-    return deduped.where(F.length(trimmed) > 0).select(
+    return deduped.where(ACCEPTED["chief_complaints"]()).select(
         *COMPLAINT_COLS, clean_complaint(F.col("chief_complaint_raw")).alias("chief_complaint_clean")
     )
 

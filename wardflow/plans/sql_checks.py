@@ -42,14 +42,13 @@ def _gated(table: str) -> str:
 
 
 def _deduped(table: str) -> str:
-    """First arrival per event_id, dropped when late against earlier landing batches."""
+    """First arrival per event_id among the rows that are not late against earlier landing batches."""
     others = [c for c in _FEED_COLUMNS[table] if c != "event_id"]
     order = ", ".join(f"g.{c} ASC NULLS FIRST" for c in others)
     return f"""
     (SELECT {_cols(table)} FROM (
-        SELECT g.*, m.late_at,
-               row_number() OVER (PARTITION BY g.event_id
-                                  ORDER BY g.landed_ts, g.landing_file, {order}) AS arrival
+        SELECT g.*, row_number() OVER (PARTITION BY g.event_id
+                                       ORDER BY g.landed_ts, g.landing_file, {order}) AS arrival
         FROM ({_gated(table)}) g
         JOIN (SELECT landed_ts,
                      max(batch_max) OVER (ORDER BY landed_ts
@@ -58,7 +57,8 @@ def _deduped(table: str) -> str:
               FROM (SELECT landed_ts, max(event_ts) AS batch_max
                     FROM ({_gated(table)}) GROUP BY landed_ts)) m
           ON g.landed_ts = m.landed_ts
-    ) WHERE arrival = 1 AND (late_at IS NULL OR event_ts > late_at))
+        WHERE m.late_at IS NULL OR g.event_ts > m.late_at
+    ) WHERE arrival = 1)
     """
 
 

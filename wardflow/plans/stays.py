@@ -11,17 +11,25 @@ from wardflow.schemas import KEY
 STALE_AFTER = "INTERVAL 48 HOURS"
 
 
+def _encounters(history: DataFrame) -> DataFrame:
+    """Each encounter's admission, its last event and what that was."""
+    last = F.max_by(F.struct("event_type", "department"), "__START_AT")
+    return history.groupBy(*KEY).agg(
+        F.min(F.when(F.col("event_type") == "A01_ADMIT", F.col("__START_AT"))).alias("admit_ts"),
+        F.max("__START_AT").alias("discharge_ts"),
+        last.alias("_last"),
+    )
+
+
+COMPLETE = "admit_ts is not null and _last.event_type = 'A03_DISCHARGE'"
+
+
 def encounter_length_of_stay(history: DataFrame) -> DataFrame:
     """Duration of every completed encounter beside the durations in its department.
 
     An encounter is complete if it was admitted and its last version is a discharge.
     """
-    last = F.max_by(F.struct("event_type", "department"), "__START_AT")
-    stays = history.groupBy(*KEY).agg(
-        F.min(F.when(F.col("event_type") == "A01_ADMIT", F.col("__START_AT"))).alias("admit_ts"),
-        F.max("__START_AT").alias("discharge_ts"),
-        last.alias("_last"),
-    ).where("admit_ts is not null and _last.event_type = 'A03_DISCHARGE'")
+    stays = _encounters(history).where(COMPLETE)
     micros = F.unix_micros("discharge_ts") - F.unix_micros("admit_ts")
     stays = stays.select(*KEY, F.col("_last.department"), "admit_ts", "discharge_ts", (micros / 3.6e9).alias("stay_hours"))
     of_department = stays.groupBy(F.col("department").alias("_department")).agg(
@@ -35,6 +43,33 @@ def encounter_length_of_stay(history: DataFrame) -> DataFrame:
     return joined.drop("_department")
 
 
+def readmissions(history: DataFrame, days: int = 30) -> DataFrame:
+    """For every completed stay, the patient's next admission and whether it came within ``days``.
+
+    Admissions at the instant of the discharge or before it are no return; of admissions at one
+    instant the smallest encounter id counts.
+    """
+    encounters = _encounters(history)
+    admission = F.struct(F.col("admit_ts").alias("ts"), F.struct("encounter_id", "admit_ts").alias("next"), F.lit(None).alias("stay"))
+    discharge = F.struct(
+        F.col("discharge_ts").alias("ts"), F.lit(None).alias("next"),
+        F.struct("encounter_id", "_last.department", "discharge_ts").alias("stay"),
+    )
+    turns = encounters.where("admit_ts is not null").select(
+        "patient_id", F.inline(F.array_compact(F.array(admission, F.when(F.expr(COMPLETE), discharge))))
+    )
+    # Backwards in time, so that the frame only grows; a discharge comes before admissions at its instant.
+    later = Window.partitionBy("patient_id").orderBy(
+        F.desc("ts"), F.col("stay").isNull(), F.desc("next.encounter_id")
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    found = turns.withColumn("next", F.last("next", ignorenulls=True).over(later)).where("stay is not null")
+    soon = F.col("next.admit_ts") <= F.col("stay.discharge_ts") + F.expr(f"INTERVAL {24 * days} HOURS")
+    return found.select(
+        "patient_id", "stay.*", F.col("next.encounter_id").alias("next_encounter_id"),
+        F.col("next.admit_ts").alias("next_admit_ts"), F.coalesce(soon, F.lit(False)).alias("readmitted_30d"),
+    )
+
+
 def bed_occupancy_timeline(history: DataFrame, bed_pools: DataFrame) -> DataFrame:
     """Distinct beds held in each UTC hour and department, with the department's capacity.
 

@@ -1,13 +1,13 @@
 """Incremental medallion layers on Structured Streaming.
 
-Every stream runs with ``trigger(availableNow=True)`` after a landing: it processes
-everything new since its checkpoint and stops, so a daily job advances each layer
-exactly once per landing and a restart resumes from the checkpoint. The layout of
-one warehouse folder::
+By default every stream runs with ``trigger(availableNow=True)``: it processes everything new since its
+checkpoint and stops, and a restart resumes from the checkpoint. Given an interval, such as ``"1 minute"``,
+streams stay on and look for new rows that often. The layout of one warehouse folder::
 
     <wh>/bronze_<feed>/            append-only Parquet (file-sink log in _spark_metadata)
     <wh>/silver_<feed>/            append-only Parquet, deduplicated and validated
-    <wh>/silver_patient_location_history/   Parquet partitioned by key bucket
+    <wh>/silver_patient_location_history/   Parquet partitioned by key bucket, as are
+    <wh>/silver_alert_episodes/             these, silver_adt and silver_vitals
     <wh>/gold_department_hourly_log/        per-micro-batch updates of the hourly groups
     <wh>/_checkpoints/<stream>/    offsets, commits and state of each stream
 """
@@ -15,6 +15,7 @@ one warehouse folder::
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,10 @@ from wardflow.operators.history import HISTORY_COLUMNS, scd2_history
 from wardflow.operators.latest import latest_per_key
 from wardflow.operators.quality import gate_ids
 from wardflow.plans import silver
+from wardflow.plans.episodes import alert_episodes
 from wardflow.schemas import FEEDS, KEY
-from wardflow.sources.landing import JSON_TIMESTAMP_FORMAT, landing_file_of
+from wardflow.sources.landing import JSON_TIMESTAMP_FORMAT, landing_file_of, landing_journal
 from wardflow.sources.tables import path_exists
-from wardflow.functions.time import utc_date
 
 SILVER_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "triage": silver.triage_rows,
@@ -36,16 +37,18 @@ SILVER_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "adt": silver.adt_rows,
     "chief_complaints": silver.complaint_rows,
 }
-HISTORY_BUCKETS = 64
+BUCKETED = ("adt", "vitals")  # silver tables that tables per encounter are derived from
+KEY_BUCKETS = 64
 
 
 class Warehouse:
     """Paths of one warehouse folder and the streams that maintain it."""
 
-    def __init__(self, spark: SparkSession, root: str, landing: str):
+    def __init__(self, spark: SparkSession, root: str, landing: str, every: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = landing.rstrip("/")
+        self.trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -61,15 +64,19 @@ class Warehouse:
 
     # --- bronze ------------------------------------------------------------------------
 
-    def landing_stream(self, feed: str) -> DataFrame:
-        """Each new landing file once, under the fixed feed schema, with ingest metadata."""
+    def landing_stream(self, feed: str, batches: Sequence[str] = ()) -> DataFrame:
+        """Each new landing file once, under the fixed feed schema, with ingest metadata.
+
+        ``batches`` names the batch folders to read; without it, all are read.
+        """
+        only = f"/{{{','.join(batches)}}}" if batches else ""
         _, schema = FEEDS[feed]
         raw = (
             self.spark.readStream.schema(schema)
             .option("recursiveFileLookup", "true")
             .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
             .option("mode", "PERMISSIVE")
-            .json(f"{self.landing}/{feed}")
+            .json(f"{self.landing}/{feed}{only}")
         )
         return raw.select(
             *schema.fieldNames(),
@@ -88,77 +95,107 @@ class Warehouse:
         schema = self.spark.read.parquet(self.path(table)).schema
         return self.spark.readStream.schema(schema).parquet(self.path(table))
 
-    def deduped_stream(self, feed: str, bounded: bool = False) -> DataFrame:
-        """Gated landing rows, first arrival per event id behind a one-day watermark.
-
-        Silver consumes the same immutable landing files as bronze, with its own
-        checkpoint, so both layers see identical micro-batch boundaries.
-        """
-        gated = gate_ids(self.landing_stream(feed))
+    def deduped_stream(self, feed: str, bounded: bool = False, batches: Sequence[str] = ()) -> DataFrame:
+        """Gated landing rows, first arrival per event id behind a one-day watermark."""
+        gated = gate_ids(self.landing_stream(feed, batches))
         return dedup_stream(gated, "event_id", DEFAULT_DELAY, bounded)
 
-    def start_silver(self, feed: str, bounded: bool = False) -> StreamingQuery:
+    def start_silver(self, feed: str, batches: Sequence[str] = ()) -> StreamingQuery:
         """Deduplicated rows that pass the feed's rules, appended to the silver table."""
-        rows = SILVER_ROWS[feed](self.deduped_stream(feed, bounded))
-        return self._append(rows, f"silver_{feed}", f"silver_{feed}")
-
-    def start_dedup(self, feed: str, bounded: bool = False) -> StreamingQuery:
+        rows = SILVER_ROWS[feed](self.deduped_stream(feed, batches=batches))
+        name = f"silver_{feed}"
+        if feed not in BUCKETED:
+            return self._append(rows, name, name)
+        bucket = F.pmod(F.xxhash64(*KEY), F.lit(KEY_BUCKETS)).cast("int")
+        return self._append(rows.withColumn("_bucket", bucket), name, name, "_bucket")
+
+    def start_dedup(self, feed: str, batches: Sequence[str] = (), bounded: bool = False) -> StreamingQuery:
         """Only the dedup step, with the feed columns, into ``dedup_<feed>``."""
         _, schema = FEEDS[feed]
-        rows = self.deduped_stream(feed, bounded).select(*schema.fieldNames())
+        rows = self.deduped_stream(feed, bounded, batches).select(*schema.fieldNames())
         name = f"dedup_{'bounded_' if bounded else ''}{feed}"
         return self._append(rows, name, name)
 
-    def _append(self, df: DataFrame, table: str, stream: str) -> StreamingQuery:
+    def advance_by_landing(
+        self, name: str, feeds: Sequence[str], start: Callable[[str, Sequence[str]], StreamingQuery]
+    ) -> None:
+        """Run ``start(feed, batches)`` to its end for each landing that waits, oldest first.
+
+        Lateness is judged against earlier landings, so landings that have piled up must not share a
+        micro-batch. A landing is recorded under ``name`` once its streams are done; after a stop in
+        between it runs again, and the stream's checkpoint skips the files it had finished.
+        """
+        done = self.path(f"_checkpoints/{name}_landings")
+        waiting = landing_journal(self.spark, self.landing).where(F.col("feed").isin(list(feeds)))
+        if path_exists(self.spark, done):
+            waiting = waiting.join(self.spark.read.parquet(done), ["feed", "run_id", "batch"], "left_anti")
+        # One row per landed batch.
+        rows = waiting.select("landed_ts", "feed", "run_id", "batch").orderBy("landed_ts", "feed", "run_id", "batch").collect()
+        for _, landing in groupby(rows, key=lambda r: r["landed_ts"]):
+            landed = [(r["feed"], r["run_id"], r["batch"]) for r in landing]
+            parts: dict[str, list[str]] = {}
+            for feed, run, batch in landed:
+                parts.setdefault(feed, []).append(f"run_id={run}/batch={batch}")
+            run_all([start(feed, batches) for feed, batches in parts.items()])
+            record = self.spark.createDataFrame(landed, "feed string, run_id string, batch string")
+            record.coalesce(1).write.mode("append").parquet(done)
+
+    def _append(self, df: DataFrame, table: str, stream: str, *partitions: str) -> StreamingQuery:
         return (
             df.writeStream.format("parquet")
             .option("path", self.path(table))
             .option("checkpointLocation", self.checkpoint(stream))
+            .partitionBy(*partitions)
             .outputMode("append")
-            .trigger(availableNow=True)
+            .trigger(**self.trigger)
             .queryName(f"{stream}_{id(self)}")
             .start()
         )
 
     # --- history -----------------------------------------------------------------------
 
-    def start_history(self, buckets: int = HISTORY_BUCKETS) -> StreamingQuery:
-        """Keep the location history equal to the batch history of all silver ADT rows.
+    def _derive(self, source: str, target: str, derive: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        """Keep ``target`` equal to ``derive`` of all rows of ``source``, which depends on one encounter at a time.
 
-        Each micro-batch recomputes the history of the key buckets it touches from the
-        append-only silver table and overwrites just those bucket partitions. The
-        silver table is the source of truth, so replaying a micro-batch after a crash
-        (even one that interrupted the overwrite) rebuilds the same partitions.
+        Each micro-batch recomputes the key buckets it touches, reads only those partitions of the
+        append-only source, and overwrites only those of the target. Replaying a micro-batch after a
+        crash (even one that interrupted the overwrite) rebuilds the same partitions.
         """
-        target = self.path("silver_patient_location_history")
-        silver_path = self.path("silver_adt")
         spark = self.spark
 
-        def bucket(df: DataFrame) -> DataFrame:
-            return df.withColumn("_bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int"))
-
         def apply(batch: DataFrame, batch_id: int) -> None:
-            touched = [r[0] for r in bucket(batch.where(F.col("encounter_id").isNotNull())).select("_bucket").distinct().collect()]
+            known = batch.where(F.col("encounter_id").isNotNull())
+            touched = [r[0] for r in known.select("_bucket").distinct().collect()]
             if not touched:
                 return
-            events = bucket(spark.read.parquet(silver_path)).where(F.col("_bucket").isin(touched))
-            history = scd2_history(events, columns=[*HISTORY_COLUMNS, "_bucket"])
-            (
-                history.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_bucket")
-                .parquet(target)
-            )
+            rows = spark.read.parquet(self.path(source)).where(F.col("_bucket").isin(touched))
+            table = derive(rows).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
+            table.option("partitionOverwriteMode", "dynamic").parquet(self.path(target))
 
         return (
-            self.table_stream("silver_adt")
+            self.table_stream(source)
             .writeStream.foreachBatch(apply)
-            .option("checkpointLocation", self.checkpoint("silver_patient_location_history"))
-            .trigger(availableNow=True)
-            .queryName(f"history_{id(self)}")
+            .option("checkpointLocation", self.checkpoint(target))
+            .trigger(**self.trigger)
+            .queryName(f"{target}_{id(self)}")
             .start()
         )
 
+    def start_history(self) -> StreamingQuery:
+        """Keep the location history equal to the batch history of all silver ADT rows."""
+        return self._derive(
+            "silver_adt", "silver_patient_location_history",
+            lambda events: scd2_history(events, columns=[*HISTORY_COLUMNS, "_bucket"]),
+        )
+
+    def start_episodes(self) -> StreamingQuery:
+        """Keep the alert episodes of all silver vitals; late readings may start, join or split some."""
+        return self._derive("silver_vitals", "silver_alert_episodes", lambda readings: alert_episodes(readings, ("_bucket",)))
+
+    def episodes(self) -> DataFrame | None:
+        df = self.read("silver_alert_episodes")
+        return None if df is None else df.drop("_bucket")
+
     def history(self) -> DataFrame | None:
         df = self.read("silver_patient_location_history")
         return None if df is None else df.select(*HISTORY_COLUMNS, "__START_AT", "__END_AT")
@@ -193,7 +230,7 @@ class Warehouse:
             groups.writeStream.outputMode("update")
             .foreachBatch(apply)
             .option("checkpointLocation", self.checkpoint("gold_department_hourly"))
-            .trigger(availableNow=True)
+            .trigger(**self.trigger)
             .queryName(f"hourly_{id(self)}")
             .start()
         )
@@ -215,6 +252,3 @@ def run_all(queries: Sequence[StreamingQuery]) -> None:
     for q in queries:
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
-
-
-__all__ = ["Warehouse", "run_all", "utc_date"]
