@@ -267,23 +267,25 @@ def _stored_predictions(spark: SparkSession, root: str) -> DataFrame | None:
 
 def audit_assets(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
     lay = lay or Layers(spark, root)
+    landed = {feed for feed, (table, _) in FEEDS.items() if table_exists(spark, root, table)}
+
+    def layer(name: str, *feeds: str) -> DataFrame | None:
+        """The layer, or None if a feed that it is built from is missing."""
+        return getattr(lay, name) if landed.issuperset(feeds) else None
+
     docs = read_table(spark, root, "policy_documents") if table_exists(spark, root, "policy_documents") else None
-    assets = {
-        ("bronze", "triage"): lay.bronze("triage"),
-        ("bronze", "vitals"): lay.bronze("vitals"),
-        ("bronze", "adt"): lay.bronze("adt"),
-        ("bronze", "chief_complaints"): lay.bronze("chief_complaints"),
-        ("silver", "triage"): lay.silver_triage,
-        ("silver", "triage_quarantine"): lay.triage_quarantine,
-        ("silver", "vitals"): lay.silver_vitals,
-        ("silver", "adt"): lay.silver_adt,
-        ("silver", "chief_complaints"): lay.silver_complaints,
-        ("silver", "patient_location_history"): lay.location_history,
-        ("gold", "patient_360"): lay.patient_360,
-        ("gold", "hospital_command_center"): lay.command_center,
-        ("gold", "department_hourly"): lay.department_hourly,
-        ("gold", "live_alerts"): lay.live_alerts,
-        ("gold", "triage_training"): lay.triage_training,
+    assets = {("bronze", feed): lay.bronze(feed) if feed in landed else None for feed in FEEDS} | {
+        ("silver", "triage"): layer("silver_triage", "triage"),
+        ("silver", "triage_quarantine"): layer("triage_quarantine", "triage"),
+        ("silver", "vitals"): layer("silver_vitals", "vitals"),
+        ("silver", "adt"): layer("silver_adt", "adt"),
+        ("silver", "chief_complaints"): layer("silver_complaints", "chief_complaints"),
+        ("silver", "patient_location_history"): layer("location_history", "adt"),
+        ("gold", "patient_360"): layer("patient_360", *FEEDS),
+        ("gold", "hospital_command_center"): layer("command_center", *FEEDS),
+        ("gold", "department_hourly"): layer("department_hourly", "adt"),
+        ("gold", "live_alerts"): layer("live_alerts", *FEEDS),
+        ("gold", "triage_training"): layer("triage_training", "triage"),
         ("gold", "triage_predictions"): _stored_predictions(spark, root),
         ("gold", "policy_chunks"): text.policy_chunks(docs) if docs is not None else None,
     }
@@ -357,18 +359,22 @@ def audit_run_inserts(spark: SparkSession, root: str, lay: Layers | None = None)
     return audits.audit_run_inserts(lay.table("run_manifests"), _run_assets(lay))
 
 
-def audit_growth(spark: SparkSession, root: str) -> DataFrame:
-    """Patient 360 before the latest run's first file against after all files."""
-    manifests = read_table(spark, root, "run_manifests")
-    latest_run = manifests.select(F.max("run_id")).scalar()
+def _before_latest_run(spark: SparkSession, root: str) -> Layers:
+    """The layers as they were before the latest run's first file landed."""
+    latest_run = read_table(spark, root, "run_manifests").select(F.max("run_id")).scalar()
     lay = Layers(spark, root)
     arrivals = [lay.landed(feed).select("landing_file", "landed_ts") for feed in FEEDS]
     landed = arrivals[0]
     for part in arrivals[1:]:
         landed = landed.unionByName(part)
     cutoff = landed.where(run_of_landing_file(F.col("landing_file")) == latest_run).select(F.min("landed_ts")).scalar()
-    before = Layers(spark, root, landed_before=cutoff).patient_360
-    return audits.audit_growth(before, lay.patient_360, manifests)
+    return Layers(spark, root, landed_before=cutoff)
+
+
+def audit_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Patient 360 before the latest run's first file against after all files."""
+    before = _before_latest_run(spark, root).patient_360
+    return audits.audit_growth(before, Layers(spark, root).patient_360, read_table(spark, root, "run_manifests"))
 
 
 def audit_vitals_lineage(spark: SparkSession, root: str) -> DataFrame:
@@ -478,13 +484,14 @@ def train_triage_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _two_releases(spark: SparkSession, root: str) -> release_flow.Registry:
-    """A fresh registry after two daily releases: the first promotes, the second is gated
-    against the champion on the same holdout (the split seed is fixed, so patients never
-    change sides and the champion was never trained on that holdout)."""
+    """A fresh registry after two releases, the first from the data before the latest run.
+
+    The second model is gated against the first on its own holdout. The split seed is fixed, so patients
+    never change sides and the champion was never trained on that holdout.
+    """
     registry = release_flow.Registry(spark, new_work_dir(spark, "registry"))
-    training = Layers(spark, root).triage_training
-    release_flow.release(spark, training, registry, seed=42)
-    release_flow.release(spark, training, registry, seed=42)
+    for lay in (_before_latest_run(spark, root), Layers(spark, root)):
+        release_flow.release(spark, lay.triage_training, registry, seed=42)
     return registry
 
 
