@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
@@ -150,15 +149,17 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert pair.select(combined(F.col("a"), F.col("b")) == F.col("ab"), combined(F.col("ab"), F.col("b"), True) == F.col("a")).first() == (True, True)
 
 
-def test_spliced_texts_follow_the_order_of_ids(spark):
+def test_fingerprints_tell_how_near_versions_are(spark):
     texts = [*ODD, prose(1), prose(1)]
-    rows = {r["id"]: r for r in compared_fingerprints(documents(spark, texts)).collect()}
-    for k, text in enumerate(texts):
-        text, following = text or "", texts[k - 1] or ""
-        half = len(text) // 2
-        new = text[: len(text) - half] + following[:half]
-        assert (rows[k]["n_chars"], rows[k]["edited_sha256"]) == (len(text), hashlib.sha256(new.encode()).hexdigest())
-    assert rows[len(texts) - 1]["near_next"] == 1.0
+    rows = [(k, "kept", t, edited(t or "", 10)) for k, t in enumerate(texts)]
+    versions = spark.createDataFrame(rows, "id long, note string, text string, edited string")
+    order = spark.createDataFrame([(k, (k - 1) % len(texts)) for k in range(len(texts))], "id long, next_id long")
+    found = {r["id"]: r for r in compared_fingerprints(versions, order).collect()}
+    assert len(found) == len(texts) and {r["note"] for r in found.values()} == {"kept"}
+    last = found[len(texts) - 1]
+    assert last["near_next"] == 1.0 and last["fingerprint"] == found[len(texts) - 2]["fingerprint"]
+    assert 0.5 < last["near_edited"] < 1.0 and last["fingerprint"] != last["edited_fingerprint"]
+    assert found[1]["fingerprint"] == found[0]["fingerprint"]  # null counts as empty
 
 
 def test_pieces_have_the_best_score_and_decode_to_the_text(spark):

@@ -15,7 +15,7 @@ Everything is DataFrame expressions. Two lanes share one 64-bit number, which ha
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.work import stored
@@ -98,58 +98,20 @@ def written(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
 
 
-def next_ids(ids: DataFrame, key: str = "id") -> DataFrame:
-    """``ids`` with ``next_id``: the next smaller id, for the smallest one the largest.
+def compared_fingerprints(versions: DataFrame, order: DataFrame) -> DataFrame:
+    """Fingerprints of two versions of each document, and how alike they and the next document's are.
 
-    Ids are sorted in ranges, one task each; only the first id of each range is compared across them.
+    ``versions`` has a unique ``id``, ``text`` and ``edited`` (null counts as empty) and any further columns, which are kept;
+    ``order`` names the ``next_id`` of each ``id``.
     """
-    ranged = stored(
-        ids.repartitionByRange(F.desc(key)).withColumn("part", F.spark_partition_id()), "ids-in-order"
-    )
-    firsts = ranged.groupBy("part").agg(F.max(key).alias("first"))
-    order = Window.orderBy("part")  # one row for each range
-    firsts = firsts.select(
-        "part",
-        F.coalesce(F.lead("first").over(order), F.max("first").over(Window.partitionBy())).alias("after"),
-    )
-    inside = ranged.withColumn("next_id", F.lead(key).over(Window.partitionBy("part").orderBy(F.desc(key))))
-    return inside.join(firsts, "part").withColumn("next_id", F.coalesce("next_id", "after")).drop("part", "after")
-
-
-def with_spliced_texts(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
-) -> tuple[DataFrame, DataFrame]:
-    """``id``, ``text`` and ``edited`` (the text with its second half taken from the next document), and each id's ``next_id``.
-
-    The last floor(n / 2) characters are replaced by as many of the first ones of the next document in
-    descending order of ids. Rows without an id are left out; of rows that repeat an id the longest text counts.
-    """
-    rows = documents.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    )
-    lengths = rows.groupBy("id").agg(F.max(F.length("text")).alias("n"))
-    order = next_ids(lengths)
-    needs = order.select(F.col("next_id").alias("id"), F.col("id").alias("for_id"), F.floor(F.col("n") / 2).alias("need"))
-    longest = rows.groupBy("id").agg(F.max(F.struct(F.length("text").alias("n"), "text")).alias("own")).select("id", "own.*")
-    given = longest.join(needs, "id").select(
-        F.col("for_id").alias("id"), F.left("text", F.col("need").cast("int")).alias("given")
-    )
-    head = F.left("text", (F.col("n") - F.floor(F.col("n") / 2)).cast("int"))
-    spliced = longest.join(given, "id").select("id", "text", F.concat(head, "given").alias("edited"))
-    return spliced, order.select("id", "next_id")
-
-
-def compared_fingerprints(documents: DataFrame) -> DataFrame:
-    """Fingerprints of each document and of its spliced text, and how alike they and the next document's are."""
-    spliced, order = with_spliced_texts(documents)
-    facts = spliced.select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    # All of these are partitioned by id already, so the joins shuffle nothing.
-    own = fingerprints(spliced.select("id", "text"), ["id"]).withColumnRenamed("fingerprint", "own")
-    edited = fingerprints(spliced.select("id", F.col("edited").alias("text")), ["id"]).withColumnRenamed("fingerprint", "edited")
+    facts = versions.drop("text", "edited")
+    # If the versions are partitioned by id already, the joins shuffle nothing.
+    own = fingerprints(versions.select("id", "text"), ["id"]).withColumnRenamed("fingerprint", "own")
+    edited = fingerprints(versions.select("id", F.col("edited").alias("text")), ["id"]).withColumnRenamed("fingerprint", "edited")
     known = stored(facts.join(own, "id").join(edited, "id").join(order, "id"), "fingerprints")
     following = known.select(F.col("id").alias("next_id"), F.col("own").alias("following"))
     return known.join(following, "next_id").select(
-        "id", "n_chars", "edited_sha256",
+        *facts.columns,
         written(F.col("own")).alias("fingerprint"), written(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"),

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.fingerprints import compared_fingerprints
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.packing import pack
 from wardflow.llm.page_text import page_texts
@@ -71,11 +70,6 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     return pack(documents, F.octet_length("text") + 1, cluster, capacity=8192)
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Order-free fingerprints of all documents, and how they respond to a half-replaced text."""
-    return compared_fingerprints(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
-
-
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """All pages written to web archives, each distinct payload once, and the records read back."""
     pages = read_table(spark, root, "pages")
