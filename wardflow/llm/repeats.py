@@ -179,12 +179,15 @@ def without_repeats(
     anchors = segments.groupBy("anchor").agg(
         F.count("*").alias("uses"), (F.min("segment") != F.max("segment")).alias("mixed")
     )
-    again = stored(segments.join(anchors.where("uses > 1"), "anchor"), "repeated-anchors")
+    # Counts are written before they are joined: Spark then splits the rows of an anchor that is everywhere.
+    anchors = stored(anchors.where("uses > 1"), "anchor-counts")
+    again = stored(segments.join(anchors, "anchor"), "repeated-anchors")
     document = ["id", "text_key"]
     whole = again.where("not mixed").select(*document, "start", "windows")
 
     place = F.struct("id", "text_key", "start", "windows", "lead")
     distinct = again.where("mixed").groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min(place).alias("at"))
+    distinct = stored(distinct, "distinct-segments")
     copied = again.where("mixed").join(distinct.where("n > 1"), ["anchor", "segment"])
     whole = whole.union(copied.select(*document, "start", "windows")).select(
         *document, F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end")
