@@ -187,7 +187,6 @@ def without_repeats(
 
     place = F.struct("id", "text_key", "start", "windows", "lead")
     distinct = again.where("mixed").groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min(place).alias("at"))
-    distinct = stored(distinct, "distinct-segments")
     copied = again.where("mixed").join(distinct.where("n > 1"), ["anchor", "segment"])
     whole = whole.union(copied.select(*document, "start", "windows")).select(
         *document, F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end")
