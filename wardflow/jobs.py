@@ -216,11 +216,18 @@ def predictions_current(spark: SparkSession, root: str) -> DataFrame:
     return predictions.predictions_current(lay.predictions, lay.patient_360)
 
 
+def _predictions_table(spark: SparkSession, root: str) -> str:
+    """Path of a predictions table that can grow, holding the delivered predictions if there are any."""
+    path = f"{new_work_dir(spark, 'predictions')}/triage_predictions"
+    if table_exists(spark, root, "triage_predictions"):
+        read_table(spark, root, "triage_predictions").select(*PREDICTION_COLUMNS).write.parquet(path)
+    return path
+
+
 def merge_insert_only(spark: SparkSession, root: str) -> DataFrame:
-    """Stored predictions plus heart-rate rule predictions of encounters not yet stored."""
-    lay = Layers(spark, root)
-    source = predictions.rule_predictions(lay.silver_triage)
-    return merge.merge_insert_only(lay.predictions.select(*PREDICTION_COLUMNS), source, KEY)
+    """Store heart-rate rule predictions of the encounters that have no stored prediction yet."""
+    source = predictions.rule_predictions(Layers(spark, root).silver_triage)
+    return merge.insert_unseen(_predictions_table(spark, root), source, KEY)
 
 
 # --- text ------------------------------------------------------------------------------
@@ -231,7 +238,8 @@ def complaint_keyword_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complaint_categories(spark: SparkSession, root: str) -> DataFrame:
-    return text.complaint_categories(Layers(spark, root).silver_complaints)
+    table = f"{new_work_dir(spark, 'complaints')}/categories"
+    return text.store_categories(table, Layers(spark, root).silver_complaints)
 
 
 def chunk_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -513,8 +521,8 @@ def score_new_encounters(spark: SparkSession, root: str) -> DataFrame:
     outcome = release_flow.release(spark, lay.triage_training, registry)
     if not outcome["promoted"]:
         raise release_flow.ScoringError("the trained model was not approved")
-    stored = _stored_predictions(spark, root)
-    return release_flow.score_new_encounters(registry, lay.silver_triage, lay.patient_360, stored)
+    table = _predictions_table(spark, root)
+    return release_flow.score_new_encounters(registry, lay.silver_triage, lay.patient_360, table)
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
