@@ -103,6 +103,19 @@ def test_personal_data_patterns_and_distant_mentions(spark):
     assert all(r["spans"] == "" and r["masked"] == ([*ODD, text, "@" * 9, "7" * 40_000])[k] for k, r in rows.items() if k != len(ODD))
 
 
+@pytest.mark.parametrize("others", [0, 3000])
+def test_personal_data_finds_every_repeat_in_small_and_large_tables(spark, others):
+    # All addresses and numbers are invented. The other texts make ten digits a sign of an IP address.
+    number, short = "+1 (551) 555-0826", "551 555 0826"
+    texts = [f"{short} before, {number}" + f", later {short}" * n for n in (0, 1, 2, 10, 100)]
+    texts += [f"order 20250101, {number}" + f", order 20250102, later {short}" * 10]
+    other = ["from 192.168.10.25 to 192.168.10.25, not 1234567 or 7654321"] * others
+    rows = {r["id"]: r for r in personal_data.personal_data(documents(spark, texts + other)).collect()}
+    for k, text in enumerate(texts):
+        assert rows[k]["masked"] == text.replace(number, "[phone]").replace(short, "[phone]")
+        assert rows[k]["spans"].count("phone") == text.count("0826")
+
+
 def test_quality_selection_on_held_out_labels(spark):
     rng = random.Random(0)
     good, bad = [prose(k, 8).split() for k in (10, 11)]

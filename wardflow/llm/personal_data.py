@@ -8,7 +8,9 @@ the same address but for case) share a skip potential however far apart they are
 label; loopy message passing decides the others.
 
 The potentials are trained piece by piece on the corpus: each is the smoothed log frequency of the
-labels that the patterns give to such a token, pair of neighbours or pair of like tokens.
+labels that the patterns give to such a token, pair of neighbours or pair of like tokens. The skip potential
+is at least so strong that a token like a match is always personal, however often it returns and
+whatever else the corpus holds; shape and neighbours choose its kind if it is like matches of several kinds.
 
 Null counts as an empty text and has no spans. Every row is returned, repeated ids included.
 Spans are code points, end exclusive.
@@ -97,7 +99,7 @@ class Field:
         nodes.sort()
         self.spans = [(start, end) for start, end, _ in nodes]
         self.labels = np.array([kind for *_, kind in nodes], dtype=np.int64)
-        self.shapes, self.pairs, latest = [], [], {}
+        self.shapes, self.pairs, groups = [], [], {}
         for k, (start, end) in enumerate(self.spans):
             token = text[start:end]
             digits = _DIGITS.sub("", token)
@@ -105,9 +107,14 @@ class Field:
             self.shapes.append("@" if address else str(min(len(digits), 20)))
             alike = token.lower().rstrip(".,;:!?)") if address else digits[-7:] if len(digits) >= 7 else None
             if alike is not None:
-                if alike in latest:
-                    self.pairs.append((latest[alike], k))
-                latest[alike] = k
+                groups.setdefault(alike, []).append(k)
+        for group in groups.values():
+            matched = [k for k in group if self.labels[k] != NONE]
+            others = [k for k in group if self.labels[k] == NONE]
+            self.pairs += zip(matched, matched[1:])
+            # Each of the others hangs on the matches alone: in a chain, many of them would outvote one match.
+            first = {self.labels[k]: k for k in reversed(matched)}
+            self.pairs += [(m, k) for k in others for m in first.values()] if matched else zip(others, others[1:])
 
     def undecided(self) -> bool:
         """Whether an unmatched token is alike to others; else no label can change."""
@@ -148,6 +155,11 @@ def train(documents: DataFrame) -> dict[str, np.ndarray]:
         else:
             same = (table.diagonal()[:NONE].sum() + 99) / (table[:NONE, :NONE].sum() + 100)
             potentials[factor] = np.where(np.eye(len(LABELS), dtype=bool), np.log(same), np.log((1 - same) / NONE))
+    # All that can speak against a match: the shape of the token like it, and two neighbours.
+    shapes = [unmatched(np.zeros(NONE)), *(p for factor, p in potentials.items() if factor.startswith("shape"))]
+    against = max(np.ptp(p) for p in shapes) + 2 * np.ptp(potentials["next"])
+    alike = potentials["alike"]
+    potentials["alike"] = np.where(np.eye(len(LABELS), dtype=bool), alike, np.minimum(alike, alike.max() - against - 1))
     return potentials
 
 
@@ -161,7 +173,7 @@ def decide(field: Field, potentials: dict[str, np.ndarray]) -> np.ndarray:
     n, default = len(field.labels), unmatched(np.zeros(NONE))
     local = np.array([potentials.get("shape " + s, default) for s in field.shapes])
     seen = field.labels != NONE
-    local[seen] = -50.0
+    local[seen] = -np.inf
     local[seen, field.labels[seen]] = 0.0
     edges = [(k, k + 1) for k in range(n - 1)] + field.pairs
     a, b = np.array(edges).T
