@@ -88,6 +88,21 @@ def test_repeats_equal_a_count_of_all_windows(spark, monkeypatch, in_task):
         assert bytes(found[k]["kept"]) == bytes(b for p, b in enumerate(t) if p not in gone)
 
 
+@pytest.mark.parametrize("length", [200, 400])
+def test_parts_of_crowded_anchors_hold_every_window_once(spark, length):
+    span = length - length // 2 + 1
+    segments = spark.range(2, span + 1).selectExpr("cast(id as int) parts", f"explode(sequence(0, {span - 1})) lead")
+    segments = segments.selectExpr("*", "explode(array_distinct(array(1, lead + 1))) windows", "1000 start")
+    segments = segments.selectExpr("*", "0L anchor", "0L text_key", "true single")
+    segments = segments.withColumn("id", F.struct("parts", "lead", "windows"))
+    distance = F.explode(F.sequence(F.col("lead") - F.col("windows") + 1, F.col("lead"))).alias("distance")
+    found = repeats._by_lead(segments, length).select("owner", "start", "lead", distance)
+    held = found.groupBy("owner").agg(F.count("*").alias("n"), F.countDistinct("distance").alias("distances"))
+    missed = segments.join(held, F.col("id") == F.col("owner"), "left")
+    assert missed.where("n is null or n <> windows or distances <> windows").count() == 0
+    assert found.where("start + lead <> 1000 + owner.lead").count() == 0
+
+
 def test_personal_data_patterns_and_distant_mentions(spark):
     # All addresses and numbers are invented.
     text = "é call +1 (551) 555-0826 or a.b@c-d.example.org, 10.0.0.300, 10.2.3.4.5; 4111 1111 1111 1111. Later: 551 555 0826 or 4111111111111112"

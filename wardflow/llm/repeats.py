@@ -216,15 +216,15 @@ def without_repeats(
 def _by_lead(segments: DataFrame, length: int) -> DataFrame:
     """Cut the segments of crowded anchors into parts by the anchor's distance from the window's start.
 
-    A window at distance d from its anchor goes to part ``d * parts div (length / 2 + 1)``.
+    A window at distance d from its anchor goes to part ``d * parts div (length / 2 + 1)``. All bounds are
+    whole-number divisions: a rounded one would leave out the window at a part's edge.
     """
     span = length - length // 2 + 1
-    parts = F.least("parts", F.lit(span))
     lowest = F.col("lead") - F.col("windows") + 1
-    part = F.explode(F.sequence(F.floor(lowest * parts / span), F.floor(F.col("lead") * parts / span)))
-    cut = segments.withColumn("parts", parts).withColumn("part", part)
-    high = F.least(F.col("lead"), F.ceil((F.col("part") + 1) * F.col("parts") ** -1 * span).cast("int") - 1)
-    low = F.greatest(lowest, F.ceil(F.col("part") * F.col("parts") ** -1 * span).cast("int"))
+    cut = segments.withColumn("parts", F.least("parts", F.lit(span)).cast("long")).withColumn("lowest", lowest)
+    cut = cut.withColumn("part", F.expr(f"explode(sequence(lowest * parts div {span}, lead * parts div {span}))"))
+    high = F.least("lead", F.expr(f"((part + 1) * {span} + parts - 1) div parts - 1"))
+    low = F.greatest("lowest", F.expr(f"(part * {span} + parts - 1) div parts"))
     return cut.select(
         F.col("id").alias("owner"), F.col("text_key").alias("key"), "single",
         F.xxhash64("anchor", "part").alias("run"),
