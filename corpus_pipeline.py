@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = without_repeats(docs, length=REPEATED_BYTES).where("n_removed > 0")
     # A cut may split a character; what is left of it is no valid text.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return _with_new_text(docs, cut.select("id", text.alias("new_text"))).where("text is null or n_chars = 0 or trim(text) <> ''")
+    return _with_new_text(docs, cut.select("id", text.alias("new_text")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _with_new_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``changed`` (``id``, ``new_text``) and their lengths in place of the old ones."""
+    """``docs`` with the texts of ``changed`` (``id``, ``new_text``) and their lengths in place of the old ones.
+
+    A document whose new text is blank goes; one that was blank before and has no new text stays.
+    """
     joined = docs.join(changed, docs["doc_id"] == changed["id"], "left")
+    joined = joined.where(changed["new_text"].isNull() | changed["new_text"].rlike(r"\S"))
     text = F.coalesce(changed["new_text"], docs["text"])
     length = F.when(changed["new_text"].isNull(), docs["n_chars"]).otherwise(F.length(changed["new_text"]).cast("long"))
     new = {"text": text, "n_chars": length}

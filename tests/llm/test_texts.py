@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardflow.llm import personal_data, repeats
 from wardflow.llm.fingerprints import combined, compared_fingerprints, fingerprints
 from wardflow.llm.near_duplicates import near_duplicates
@@ -88,6 +89,14 @@ def test_repeats_equal_a_count_of_all_windows(spark, monkeypatch, in_task):
         assert bytes(found[k]["kept"]) == bytes(b for p, b in enumerate(t) if p not in gone)
 
 
+def test_documents_of_repeated_passages_alone_go(spark):
+    passage = prose(5)
+    texts = [passage, passage + "\n", f"{passage} and more", None, "", " \n", "short"]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {2: " and more", 3: None, 4: "", 5: " \n", 6: "short"}
+
+
 @pytest.mark.parametrize("length", [200, 400])
 def test_parts_of_crowded_anchors_hold_every_window_once(spark, length):
     span = length - length // 2 + 1
