@@ -11,6 +11,7 @@ from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.packing import pack
 from wardflow.llm.page_text import page_texts
 from wardflow.llm.page_text import train as train_extractor
+from wardflow.llm.passages import without_repeated_passages
 from wardflow.llm.personal_data import personal_data
 from wardflow.llm.pieces import Vocabulary, encode
 from wardflow.llm.repeats import without_repeats
@@ -37,6 +38,12 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def documents_without_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur more than once."""
+    cut = without_repeated_passages(read_table(spark, root, "documents"), length=35)
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_by_quality(spark: SparkSession, root: str) -> DataFrame:
     """Importance weight of every document under labelled good text, and which ones a weighted draw keeps."""
     documents = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
