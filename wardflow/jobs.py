@@ -581,15 +581,9 @@ def _landed(spark: SparkSession, root: str, feeds: Sequence[str]) -> Warehouse:
     return wh
 
 
-def _silver_stream(spark: SparkSession, root: str, feed: str) -> Warehouse:
-    wh = _landed(spark, root, [feed])
-    wh.advance_by_landing("silver", [feed], wh.start_silver)
-    return wh
-
-
 def _dedup_stream(spark: SparkSession, root: str, bounded: bool) -> DataFrame:
     wh = _landed(spark, root, ["vitals"])
-    wh.advance_by_landing("dedup", ["vitals"], partial(wh.start_dedup, bounded=bounded))
+    wh.advance(["vitals"], refine=partial(wh.start_dedup, bounded=bounded))
     return wh.read(f"dedup_{'bounded_' if bounded else ''}vitals")
 
 
@@ -603,21 +597,23 @@ def dedup_events_bounded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_location_history_stream(spark: SparkSession, root: str) -> DataFrame:
-    wh = _silver_stream(spark, root, "adt")
-    run_all([wh.start_history()])
+    """The location history, brought up to date after each landing."""
+    wh = _landed(spark, root, ["adt"])
+    wh.advance(["adt"], derive={"adt": [wh.start_history]})
     return wh.history()
 
 
 def department_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
-    wh = _silver_stream(spark, root, "adt")
-    run_all([wh.start_hourly()])
+    """The hourly department flow, brought up to date after each landing."""
+    wh = _landed(spark, root, ["adt"])
+    wh.advance(["adt"], derive={"adt": [wh.start_hourly]})
     return wh.department_hourly()
 
 
 def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Alert episodes kept up to date from the stream of bedside readings."""
-    wh = _silver_stream(spark, root, "vitals")
-    run_all([wh.start_episodes()])
+    wh = _landed(spark, root, ["vitals"])
+    wh.advance(["vitals"], derive={"vitals": [wh.start_episodes]})
     return wh.episodes()
 
 
@@ -626,6 +622,19 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.daily_refresh(_landed(spark, root, list(FEEDS)), SNAPSHOT_AS_OF)
 
 
+def always_on_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The hospital snapshot after each landing, from a refresh that runs while the files of ``root`` land."""
+    work = new_work_dir(spark, "always-on")
+    wh = Warehouse(spark, f"{work}/warehouse", f"{work}/landing")
+    running = refresh.start_always_on(wh, every="1 second")
+    try:
+        refresh.replay_landings(spark, root, wh.landing)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    return refresh.snapshots(wh)
+
+
 def policy_chunk_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply every policy revision in publication order to a chunk table kept as snapshots."""
     store = SnapshotTable(spark, new_work_dir(spark, "policy-chunks"), CHUNK_COLUMNS)

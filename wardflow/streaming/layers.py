@@ -1,35 +1,40 @@
 """Incremental medallion layers on Structured Streaming.
 
-By default every stream runs with ``trigger(availableNow=True)``: it processes everything new since its
-checkpoint and stops, and a restart resumes from the checkpoint. Given an interval, such as ``"1 minute"``,
-streams stay on and look for new rows that often. The layout of one warehouse folder::
-
-    <wh>/bronze_<feed>/            append-only Parquet (file-sink log in _spark_metadata)
-    <wh>/silver_<feed>/            append-only Parquet, deduplicated and validated
-    <wh>/silver_patient_location_history/   Parquet partitioned by key bucket, as are
-    <wh>/silver_alert_episodes/             these, silver_adt and silver_vitals
+Landings are taken one by one, in the order of the landing journal: each goes through all layers before
+the next one. Its JSON files are parsed once, into partitions of the bronze tables. The silver streams read
+the stored bronze tables, and tables derived from silver read the stored silver tables. Every stream runs with
+``trigger(availableNow=True)``: it processes everything new since its checkpoint and stops, so each landing is one
+micro-batch, and a restart resumes from the checkpoints. The layout of one warehouse folder::
+
+    <wh>/bronze_<feed>/run_id=<run>/batch=<nnnn>/   gated rows of one landed batch
+    <wh>/silver_<feed>/                     append-only Parquet, deduplicated and validated
+    <wh>/silver_patient_location_history/batch_id=<n>/   versions that a micro-batch added or changed
+    <wh>/silver_alert_episodes/             Parquet partitioned by key bucket, as is silver_vitals
     <wh>/gold_department_hourly_log/        per-micro-batch updates of the hourly groups
-    <wh>/_checkpoints/<stream>/    offsets, commits and state of each stream
+    <wh>/_checkpoints/<stream>/             offsets, commits and state of each stream
+    <wh>/_checkpoints/landings/             landings that went through all layers
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import datetime, timedelta, timezone
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardflow.functions.ids import run_of_landing_file
 from wardflow.operators.dedup import DEFAULT_DELAY, dedup_stream
 from wardflow.operators.history import HISTORY_COLUMNS, scd2_history
 from wardflow.operators.latest import latest_per_key
 from wardflow.operators.quality import gate_ids
-from wardflow.plans import silver
+from wardflow.plans import gold, silver
 from wardflow.plans.episodes import alert_episodes
 from wardflow.schemas import FEEDS, KEY
-from wardflow.sources.landing import JSON_TIMESTAMP_FORMAT, landing_file_of, landing_journal
-from wardflow.sources.tables import path_exists
+from wardflow.sources.landing import JSON_TIMESTAMP_FORMAT, batch_path, landing_file_of, landing_journal
+from wardflow.sources.tables import path_exists, read_stored
 
 SILVER_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "triage": silver.triage_rows,
@@ -37,18 +42,25 @@ SILVER_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "adt": silver.adt_rows,
     "chief_complaints": silver.complaint_rows,
 }
-BUCKETED = ("adt", "vitals")  # silver tables that tables per encounter are derived from
-KEY_BUCKETS = 64
+LANDED_BATCH = ("run_id", "batch")  # partitions of the bronze tables
+KEY_BUCKETS = 64  # of silver vitals and alert episodes
+PATIENT_PARTS = 32  # of the state of each hourly group
+
+# A version of the location history as the newest micro-batch that wrote it left it. {0} is the folder.
+LOCATION_HISTORY = f"""
+SELECT {', '.join(HISTORY_COLUMNS)}, __START_AT, __END_AT
+FROM (SELECT *, max(batch_id) OVER (PARTITION BY patient_id, encounter_id, __START_AT) AS newest FROM parquet.`{{0}}`)
+WHERE batch_id = newest
+"""
 
 
 class Warehouse:
     """Paths of one warehouse folder and the streams that maintain it."""
 
-    def __init__(self, spark: SparkSession, root: str, landing: str, every: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, landing: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = landing.rstrip("/")
-        self.trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -58,36 +70,94 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame | None:
         """Batch read of a table, or None if nothing was written yet."""
-        if not path_exists(self.spark, self.path(table)):
-            return None
-        return self.spark.read.parquet(self.path(table))
-
-    # --- bronze ------------------------------------------------------------------------
+        return read_stored(self.spark, self.path(table))
 
-    def landing_stream(self, feed: str, batches: Sequence[str] = ()) -> DataFrame:
-        """Each new landing file once, under the fixed feed schema, with ingest metadata.
+    # --- landings ----------------------------------------------------------------------
 
-        ``batches`` names the batch folders to read; without it, all are read.
+    def waiting_landings(self, feeds: Sequence[str] = tuple(FEEDS)) -> Iterator[tuple[datetime, dict[str, list[tuple]]]]:
+        """When each landing that was not taken yet arrived, oldest first, and its (run, batch) pairs by feed."""
+        done = self.checkpoint("landings")
+        waiting = landing_journal(self.spark, self.landing).where(F.col("feed").isin(list(feeds)))
+        if path_exists(self.spark, done):
+            waiting = waiting.join(self.spark.read.parquet(done), ["feed", "run_id", "batch"], "left_anti")
+        # One row per landed batch.
+        rows = waiting.select(F.unix_micros("landed_ts").alias("at"), "feed", "run_id", "batch").distinct().collect()
+        for at, landing in groupby(sorted(rows), key=lambda r: r["at"]):
+            batches: dict[str, list[tuple]] = {}
+            for r in landing:
+                batches.setdefault(r["feed"], []).append((r["run_id"], r["batch"]))
+            yield datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=at), batches
+
+    def advance(
+        self,
+        feeds: Sequence[str] = tuple(FEEDS),
+        refine: Callable[[str], StreamingQuery] | None = None,
+        derive: Mapping[str, Sequence[Callable[[], StreamingQuery]]] | None = None,
+        after_landing: Callable[[datetime], None] | None = None,
+    ) -> int:
+        """Take each waiting landing of ``feeds`` through bronze, silver and the tables derived from it.
+
+        ``refine`` starts the stream that reads a feed's bronze table (by default, into silver), and ``derive`` names
+        the streams that follow for a feed. ``after_landing`` is called before the landing counts as taken. Whatever
+        a stop interrupted runs again and leaves the same rows. Returns the number of landings taken.
         """
-        only = f"/{{{','.join(batches)}}}" if batches else ""
+        refine = refine or self.start_silver
+        derive = {"adt": (self.start_history, self.start_hourly)} if derive is None else derive
+        taken = 0
+        for at, batches in self.waiting_landings(feeds):
+            for feed, parts in batches.items():
+                self.store_bronze(feed, parts)
+            run_all([refine(feed) for feed in batches])
+            run_all([start() for feed in batches for start in derive.get(feed, ())])
+            if after_landing:
+                after_landing(at)
+            record = [(feed, run, batch) for feed, parts in batches.items() for run, batch in parts]
+            rows = self.spark.createDataFrame(record, "feed string, run_id string, batch string")
+            rows.coalesce(1).write.mode("append").parquet(self.checkpoint("landings"))
+            taken += 1
+        return taken
+
+    # --- bronze ------------------------------------------------------------------------
+
+    def _feed_rows(self, feed: str, raw: DataFrame) -> DataFrame:
         _, schema = FEEDS[feed]
-        raw = (
-            self.spark.readStream.schema(schema)
-            .option("recursiveFileLookup", "true")
-            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .option("mode", "PERMISSIVE")
-            .json(f"{self.landing}/{feed}{only}")
-        )
         return raw.select(
             *schema.fieldNames(),
             landing_file_of(F.col("_metadata.file_path"), feed).alias("_source_file"),
             F.current_timestamp().alias("_ingest_ts"),
         )
 
+    def _json(self, reader, feed: str):
+        return reader.schema(FEEDS[feed][1]).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("mode", "PERMISSIVE")
+
+    def store_bronze(self, feed: str, batches: Sequence[tuple]) -> None:
+        """Parse the files of (run, batch) pairs under the fixed feed schema, gate on ids and store what is not stored yet."""
+        table = self.path(f"bronze_{feed}")
+        new = [b for b in batches if not path_exists(self.spark, batch_path(self.root, f"bronze_{feed}", *b))]
+        if not new:
+            return
+        rows = self._feed_rows(feed, self._json(self.spark.read, feed).json([batch_path(self.landing, feed, *b) for b in new]))
+        rows = rows.withColumn("run_id", run_of_landing_file(F.col("_source_file")))
+        rows = rows.withColumn("batch", F.regexp_extract("_source_file", r"_([0-9]+)\.json$", 1))
+        table_writer = gate_ids(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        table_writer.partitionBy("run_id", "batch").parquet(table)
+
     def start_bronze(self, feed: str) -> StreamingQuery:
-        """Gate on ids (rejects counted per rule in the progress metrics) and append."""
-        gated = gate_ids(self.landing_stream(feed), f"bronze_{feed}_gate")
-        return self._append(gated, f"bronze_{feed}", f"bronze_{feed}")
+        """Append all new landing files of one feed, whichever landing they belong to, to a bronze table of its own.
+
+        Rows without ids are dropped; the progress metrics count them per rule.
+        """
+        files = self._json(self.spark.readStream, feed).option("recursiveFileLookup", "true")
+        rows = self._feed_rows(feed, files.json(f"{self.landing}/{feed}"))
+        return self._append(gate_ids(rows, f"bronze_{feed}_gate"), f"bronze_{feed}", f"bronze_{feed}")
+
+    def bronze(self, feed: str) -> DataFrame:
+        """The stored bronze rows; none before the first landing."""
+        stored = self.read(f"bronze_{feed}")
+        if stored is not None:
+            return stored.drop(*LANDED_BATCH)
+        rows = self.spark.createDataFrame([], FEEDS[feed][1])
+        return rows.withColumns({"_source_file": F.lit(None).cast("string"), "_ingest_ts": F.lit(None).cast("timestamp")})
 
     # --- silver ------------------------------------------------------------------------
 
@@ -95,51 +165,31 @@ class Warehouse:
         schema = self.spark.read.parquet(self.path(table)).schema
         return self.spark.readStream.schema(schema).parquet(self.path(table))
 
-    def deduped_stream(self, feed: str, bounded: bool = False, batches: Sequence[str] = ()) -> DataFrame:
-        """Gated landing rows, first arrival per event id behind a one-day watermark."""
-        gated = gate_ids(self.landing_stream(feed, batches))
-        return dedup_stream(gated, "event_id", DEFAULT_DELAY, bounded)
+    def deduped_stream(self, feed: str, bounded: bool = False) -> DataFrame:
+        """Stored bronze rows, first arrival per event id behind a one-day watermark."""
+        return dedup_stream(self.table_stream(f"bronze_{feed}").drop(*LANDED_BATCH), "event_id", DEFAULT_DELAY, bounded)
 
-    def start_silver(self, feed: str, batches: Sequence[str] = ()) -> StreamingQuery:
+    def start_silver(self, feed: str) -> StreamingQuery:
         """Deduplicated rows that pass the feed's rules, appended to the silver table."""
-        rows = SILVER_ROWS[feed](self.deduped_stream(feed, batches=batches))
+        rows = SILVER_ROWS[feed](self.deduped_stream(feed))
         name = f"silver_{feed}"
-        if feed not in BUCKETED:
+        if feed != "vitals":
             return self._append(rows, name, name)
         bucket = F.pmod(F.xxhash64(*KEY), F.lit(KEY_BUCKETS)).cast("int")
         return self._append(rows.withColumn("_bucket", bucket), name, name, "_bucket")
 
-    def start_dedup(self, feed: str, batches: Sequence[str] = (), bounded: bool = False) -> StreamingQuery:
+    def silver(self, feed: str) -> DataFrame:
+        """The stored silver rows; none before the first landing."""
+        stored = self.read(f"silver_{feed}")
+        return SILVER_ROWS[feed](self.bronze(feed).limit(0)) if stored is None else stored
+
+    def start_dedup(self, feed: str, bounded: bool = False) -> StreamingQuery:
         """Only the dedup step, with the feed columns, into ``dedup_<feed>``."""
         _, schema = FEEDS[feed]
-        rows = self.deduped_stream(feed, bounded, batches).select(*schema.fieldNames())
+        rows = self.deduped_stream(feed, bounded).select(*schema.fieldNames())
         name = f"dedup_{'bounded_' if bounded else ''}{feed}"
         return self._append(rows, name, name)
 
-    def advance_by_landing(
-        self, name: str, feeds: Sequence[str], start: Callable[[str, Sequence[str]], StreamingQuery]
-    ) -> None:
-        """Run ``start(feed, batches)`` to its end for each landing that waits, oldest first.
-
-        Lateness is judged against earlier landings, so landings that have piled up must not share a
-        micro-batch. A landing is recorded under ``name`` once its streams are done; after a stop in
-        between it runs again, and the stream's checkpoint skips the files it had finished.
-        """
-        done = self.path(f"_checkpoints/{name}_landings")
-        waiting = landing_journal(self.spark, self.landing).where(F.col("feed").isin(list(feeds)))
-        if path_exists(self.spark, done):
-            waiting = waiting.join(self.spark.read.parquet(done), ["feed", "run_id", "batch"], "left_anti")
-        # One row per landed batch.
-        rows = waiting.select("landed_ts", "feed", "run_id", "batch").orderBy("landed_ts", "feed", "run_id", "batch").collect()
-        for _, landing in groupby(rows, key=lambda r: r["landed_ts"]):
-            landed = [(r["feed"], r["run_id"], r["batch"]) for r in landing]
-            parts: dict[str, list[str]] = {}
-            for feed, run, batch in landed:
-                parts.setdefault(feed, []).append(f"run_id={run}/batch={batch}")
-            run_all([start(feed, batches) for feed, batches in parts.items()])
-            record = self.spark.createDataFrame(landed, "feed string, run_id string, batch string")
-            record.coalesce(1).write.mode("append").parquet(done)
-
     def _append(self, df: DataFrame, table: str, stream: str, *partitions: str) -> StreamingQuery:
         return (
             df.writeStream.format("parquet")
@@ -147,102 +197,114 @@ class Warehouse:
             .option("checkpointLocation", self.checkpoint(stream))
             .partitionBy(*partitions)
             .outputMode("append")
-            .trigger(**self.trigger)
+            .trigger(availableNow=True)
             .queryName(f"{stream}_{id(self)}")
             .start()
         )
 
-    # --- history -----------------------------------------------------------------------
+    def _each_batch(self, stream: DataFrame, table: str, apply: Callable[[DataFrame, int], None], mode: str = "append"):
+        return (
+            stream.writeStream.foreachBatch(apply)
+            .outputMode(mode)
+            .option("checkpointLocation", self.checkpoint(table))
+            .trigger(availableNow=True)
+            .queryName(f"{table}_{id(self)}")
+            .start()
+        )
+
+    # --- tables per encounter ----------------------------------------------------------
+
+    def start_history(self) -> StreamingQuery:
+        """Keep the location history equal to the batch history of the silver ADT rows seen so far.
+
+        A micro-batch reads the known versions of its encounters, adds its events and writes only versions that are
+        new or end at another time. Nothing stored is rewritten, however old the table is. Replaying a
+        micro-batch replaces what it wrote.
+        """
+        table = "silver_patient_location_history"
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            events = batch.where(F.col("encounter_id").isNotNull()).select(*HISTORY_COLUMNS)
+            touched = events.groupBy(*KEY).agg(F.min("event_ts").alias("_first"))
+            known = self.read(table)
+            if known is not None:
+                known = known.where(F.col("batch_id") < batch_id).join(touched, KEY, "left_semi")
+                known = latest_per_key(known, [*KEY, "__START_AT"], [F.desc("batch_id")])
+                events = events.union(known.select(*HISTORY_COLUMNS))
+            changed = scd2_history(events).join(touched, KEY).where("__END_AT IS NULL OR __END_AT >= _first")
+            changed.drop("_first").write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+
+        return self._each_batch(self.table_stream("silver_adt"), table, apply)
+
+    def history(self) -> DataFrame:
+        folder = self.path("silver_patient_location_history")
+        if not path_exists(self.spark, folder):
+            return gold.location_history(self.silver("adt"))
+        return self.spark.sql(LOCATION_HISTORY.format(folder))
 
-    def _derive(self, source: str, target: str, derive: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        """Keep ``target`` equal to ``derive`` of all rows of ``source``, which depends on one encounter at a time.
+    def start_episodes(self) -> StreamingQuery:
+        """Keep the alert episodes of all silver vitals; late readings may start, join or split some.
 
         Each micro-batch recomputes the key buckets it touches, reads only those partitions of the
         append-only source, and overwrites only those of the target. Replaying a micro-batch after a
         crash (even one that interrupted the overwrite) rebuilds the same partitions.
         """
-        spark = self.spark
+        table = "silver_alert_episodes"
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             known = batch.where(F.col("encounter_id").isNotNull())
             touched = [r[0] for r in known.select("_bucket").distinct().collect()]
             if not touched:
                 return
-            rows = spark.read.parquet(self.path(source)).where(F.col("_bucket").isin(touched))
-            table = derive(rows).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
-            table.option("partitionOverwriteMode", "dynamic").parquet(self.path(target))
+            rows = self.spark.read.parquet(self.path("silver_vitals")).where(F.col("_bucket").isin(touched))
+            episodes = alert_episodes(rows, ("_bucket",)).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
+            episodes.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
-        return (
-            self.table_stream(source)
-            .writeStream.foreachBatch(apply)
-            .option("checkpointLocation", self.checkpoint(target))
-            .trigger(**self.trigger)
-            .queryName(f"{target}_{id(self)}")
-            .start()
-        )
-
-    def start_history(self) -> StreamingQuery:
-        """Keep the location history equal to the batch history of all silver ADT rows."""
-        return self._derive(
-            "silver_adt", "silver_patient_location_history",
-            lambda events: scd2_history(events, columns=[*HISTORY_COLUMNS, "_bucket"]),
-        )
-
-    def start_episodes(self) -> StreamingQuery:
-        """Keep the alert episodes of all silver vitals; late readings may start, join or split some."""
-        return self._derive("silver_vitals", "silver_alert_episodes", lambda readings: alert_episodes(readings, ("_bucket",)))
+        return self._each_batch(self.table_stream("silver_vitals"), table, apply)
 
     def episodes(self) -> DataFrame | None:
         df = self.read("silver_alert_episodes")
         return None if df is None else df.drop("_bucket")
 
-    def history(self) -> DataFrame | None:
-        df = self.read("silver_patient_location_history")
-        return None if df is None else df.select(*HISTORY_COLUMNS, "__START_AT", "__END_AT")
-
     # --- hourly flow -------------------------------------------------------------------
 
     def start_hourly(self) -> StreamingQuery:
         """Per hour, department and event type: events and the set of patients.
 
-        State holds each open group's count and patient set and is evicted one day
-        behind the event-time watermark. Each micro-batch appends the groups it changed
-        (their full current values) to a log keyed by batch id; the table is the latest
-        entry per group, so a replayed batch rewrites the same entry.
+        Each group's state is split by a hash of the patient, so that no row of it holds all patients of an
+        hour, and is evicted one day behind the event-time watermark. Each micro-batch appends the parts it changed
+        (their full current values) to a log keyed by batch id; the table adds up the latest
+        entry of each part, and a replayed batch rewrites the same entry.
         """
         log = self.path("gold_department_hourly_log")
         stream = self.table_stream("silver_adt").withWatermark("event_ts", DEFAULT_DELAY)
+        part = F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_PARTS)).cast("int").alias("_part")
         # Only a window expression ties the state to the watermark, so that closed hours leave it.
-        groups = stream.groupBy(F.window("event_ts", "1 hour").alias("_hour"), "department", "event_type").agg(F.count(F.lit(1)).alias("event_count"), F.collect_set("patient_id").alias("_patients"))
+        groups = stream.groupBy(F.window("event_ts", "1 hour").alias("_hour"), "department", "event_type", part)
+        groups = groups.agg(F.count(F.lit(1)).alias("event_count"), F.collect_set("patient_id").alias("_patients"))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             out = batch.select(
                 F.col("_hour.start").alias("event_hour"),
                 "department",
                 "event_type",
+                "_part",
                 F.col("event_count").cast("bigint"),
                 F.size("_patients").cast("bigint").alias("patient_count"),
                 F.lit(batch_id).cast("bigint").alias("_batch"),
             )
             out.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
-        return (
-            groups.writeStream.outputMode("update")
-            .foreachBatch(apply)
-            .option("checkpointLocation", self.checkpoint("gold_department_hourly"))
-            .trigger(**self.trigger)
-            .queryName(f"hourly_{id(self)}")
-            .start()
-        )
+        return self._each_batch(groups, "gold_department_hourly", apply, mode="update")
 
-    def department_hourly(self) -> DataFrame | None:
+    def department_hourly(self) -> DataFrame:
         log = self.read("gold_department_hourly_log")
         if log is None:
-            return None
-        latest = latest_per_key(log, ["event_hour", "department", "event_type"], [F.col("_batch").desc()])
-        return latest.select("event_hour", "department", "event_type", "event_count", "patient_count").orderBy(
-            "event_hour", "department", "event_type"
-        )
+            return gold.department_hourly(self.silver("adt"))
+        key = ["event_hour", "department", "event_type"]
+        latest = latest_per_key(log, [*key, "_part"], [F.col("_batch").desc()])
+        counts = [F.sum(c).cast("bigint").alias(c) for c in ("event_count", "patient_count")]
+        return latest.groupBy(*key).agg(*counts).orderBy(*key)
 
 
 def run_all(queries: Sequence[StreamingQuery]) -> None:
