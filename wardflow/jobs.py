@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.ids import run_of_landing_file
@@ -21,10 +21,10 @@ from wardflow.plans import stays, views
 from wardflow.plans.layers import OPEN_BEDS_AS_OF, SNAPSHOT_AS_OF, Layers
 from wardflow.schemas import CHUNK_COLUMNS, FEEDS, KEY, PREDICTION_COLUMNS
 from wardflow.sources import landing as landing_io
-from wardflow.sources.snapshots import SnapshotTable, revision_waves
+from wardflow.sources.snapshots import SnapshotTable
 from wardflow.session import new_work_dir
 from wardflow.sources.tables import read_feed, read_table, table_exists
-from wardflow.streaming import refresh
+from wardflow.streaming import daily, refresh
 from wardflow.streaming.layers import Warehouse, run_all
 
 
@@ -254,8 +254,12 @@ def _chunk_target_and_source(spark: SparkSession, root: str) -> tuple[DataFrame,
 
 
 def merge_upsert_changed(spark: SparkSession, root: str) -> DataFrame:
+    """Store the chunks of first revisions, then upsert those of the latest ones into the next snapshot."""
     target, source = _chunk_target_and_source(spark, root)
-    return merge.merge_upsert_changed(target, source, ["chunk_id"])
+    store = SnapshotTable(spark, new_work_dir(spark, "chunk-snapshots"), CHUNK_COLUMNS)
+    store.commit(target)
+    store.commit(merge.merge_upsert_changed(store.current(), source, ["chunk_id"]))
+    return store.current()
 
 
 def change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -273,16 +277,15 @@ def _stored_predictions(spark: SparkSession, root: str) -> DataFrame | None:
     return read_table(spark, root, "triage_predictions") if table_exists(spark, root, "triage_predictions") else None
 
 
-def audit_assets(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def _assets(spark: SparkSession, root: str, lay: Layers) -> dict[tuple[str, str], DataFrame | None]:
+    """The tables of a run by layer and name; None for one whose feeds are missing."""
     landed = {feed for feed, (table, _) in FEEDS.items() if table_exists(spark, root, table)}
 
     def layer(name: str, *feeds: str) -> DataFrame | None:
-        """The layer, or None if a feed that it is built from is missing."""
         return getattr(lay, name) if landed.issuperset(feeds) else None
 
     docs = read_table(spark, root, "policy_documents") if table_exists(spark, root, "policy_documents") else None
-    assets = {("bronze", feed): lay.bronze(feed) if feed in landed else None for feed in FEEDS} | {
+    return {("bronze", feed): lay.bronze(feed) if feed in landed else None for feed in FEEDS} | {
         ("silver", "triage"): layer("silver_triage", "triage"),
         ("silver", "triage_quarantine"): layer("triage_quarantine", "triage"),
         ("silver", "vitals"): layer("silver_vitals", "vitals"),
@@ -297,11 +300,14 @@ def audit_assets(spark: SparkSession, root: str, lay: Layers | None = None) -> D
         ("gold", "triage_predictions"): _stored_predictions(spark, root),
         ("gold", "policy_chunks"): text.policy_chunks(docs) if docs is not None else None,
     }
-    return audits.audit_assets(assets)
 
 
-def audit_label_range(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def audit_assets(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_assets(_assets(spark, root, Layers(spark, root)))
+
+
+def audit_label_range(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
     return audits.audit_label_range(
         {
             "silver_triage": (lay.silver_triage, "triage_acuity"),
@@ -310,15 +316,15 @@ def audit_label_range(spark: SparkSession, root: str, lay: Layers | None = None)
     )
 
 
-def audit_grain_profile(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def audit_grain_profile(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
     return audits.audit_grain_profile(
         {"silver_triage": lay.silver_triage, "patient_360": lay.patient_360, "triage_predictions": lay.predictions}
     )
 
 
-def audit_unique_keys(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
     return audits.audit_unique_keys(
         {
             "triage_predictions": (lay.predictions, KEY),
@@ -328,18 +334,18 @@ def audit_unique_keys(spark: SparkSession, root: str, lay: Layers | None = None)
     )
 
 
-def audit_prediction_coverage(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def audit_prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
     return audits.audit_prediction_coverage(lay.patient_360, _stored_predictions(spark, root))
 
 
-def audit_bed_conflicts(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def audit_bed_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
     return audits.audit_bed_conflicts(lay.patient_360)
 
 
-def audit_freshness(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def audit_freshness(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
     return audits.audit_freshness(lay.command_center, FRESHNESS_AS_OF, max_hours=36)
 
 
@@ -362,21 +368,25 @@ def _run_assets(lay: Layers) -> dict[str, DataFrame]:
     }
 
 
-def audit_run_inserts(spark: SparkSession, root: str, lay: Layers | None = None) -> DataFrame:
-    lay = lay or Layers(spark, root)
+def audit_run_inserts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
     return audits.audit_run_inserts(lay.table("run_manifests"), _run_assets(lay))
 
 
-def _before_latest_run(spark: SparkSession, root: str) -> Layers:
-    """The layers as they were before the latest run's first file landed."""
+def _latest_run_landed(spark: SparkSession, root: str) -> Column:
+    """When the latest run's first file landed."""
     latest_run = read_table(spark, root, "run_manifests").select(F.max("run_id")).scalar()
     lay = Layers(spark, root)
     arrivals = [lay.landed(feed).select("landing_file", "landed_ts") for feed in FEEDS]
     landed = arrivals[0]
     for part in arrivals[1:]:
         landed = landed.unionByName(part)
-    cutoff = landed.where(run_of_landing_file(F.col("landing_file")) == latest_run).select(F.min("landed_ts")).scalar()
-    return Layers(spark, root, landed_before=cutoff)
+    return landed.where(run_of_landing_file(F.col("landing_file")) == latest_run).select(F.min("landed_ts")).scalar()
+
+
+def _before_latest_run(spark: SparkSession, root: str) -> Layers:
+    """The layers as they were before the latest run's first file landed."""
+    return Layers(spark, root, landed_before=_latest_run_landed(spark, root))
 
 
 def audit_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -409,25 +419,14 @@ def audit_feed_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_run(spark: SparkSession, root: str) -> DataFrame:
-    """Every audit in one report; ``wardflow.plans.audits.enforce`` fails a run on errors.
+    """Every audit in one report. The daily job runs the same audits over its stored tables and fails on errors.
 
-    The silver and gold tables the audits share are checkpointed once, so each audit
-    reads them instead of recomputing the dedup and snapshot plans.
+    The silver and gold tables the audits share are written once, so each audit
+    reads the columns it needs instead of recomputing the dedup and snapshot plans.
     """
-    lay = Layers(spark, root, materialized=True)
-    return audits.validate_run(
-        {
-            "audit_assets": ("error", audit_assets(spark, root, lay)),
-            "audit_label_range": ("error", audit_label_range(spark, root, lay)),
-            "audit_grain_profile": ("error", audit_grain_profile(spark, root, lay)),
-            "audit_unique_keys": ("error", audit_unique_keys(spark, root, lay)),
-            "audit_prediction_coverage": ("error", audit_prediction_coverage(spark, root, lay)),
-            "audit_freshness": ("error", audit_freshness(spark, root, lay)),
-            "audit_manifest": ("error", audit_manifest(spark, root)),
-            "audit_run_inserts": ("error", audit_run_inserts(spark, root, lay)),
-            "audit_bed_conflicts": ("warning", audit_bed_conflicts(spark, root, lay)),
-        }
-    )
+    assets = _assets(spark, root, Layers(spark, root, materialized=True))
+    manifests, triage = (read_table(spark, root, t) for t in ("run_manifests", "triage_events"))
+    return audits.validate_run(audits.run_findings(assets, manifests, triage, FRESHNESS_AS_OF))
 
 
 # --- acuity model ----------------------------------------------------------------------
@@ -635,44 +634,44 @@ def always_on_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.snapshots(wh)
 
 
+def daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily job for the newest landing run, in a warehouse that holds everything landed before it."""
+    work = new_work_dir(spark, "daily-job")
+    wh = Warehouse(spark, f"{work}/warehouse", f"{work}/landing")
+    cutoff = _latest_run_landed(spark, root)
+    feeds = {feed: read_feed(spark, root, feed) for feed in FEEDS}
+    earlier = {feed: rows.where(F.col("landed_ts") < cutoff) for feed, rows in feeds.items()}
+    latest = {feed: rows.where(F.col("landed_ts") >= cutoff) for feed, rows in feeds.items()}
+    policies = read_table(spark, root, "policy_documents")
+
+    landing_io.land_run_batches(earlier, wh.landing)
+    landing_io.seal_finished_runs(earlier, latest, wh.landing)
+    refresh.daily_refresh(wh, SNAPSHOT_AS_OF)
+    daily.apply_revisions(wh, policies.where(F.col("published_ts") < cutoff))
+    if table_exists(spark, root, "triage_predictions"):
+        read_table(spark, root, "triage_predictions").select(*PREDICTION_COLUMNS).write.parquet(wh.path(daily.PREDICTIONS))
+
+    landing_io.land_run_batches(latest, wh.landing, continue_open_runs=True)
+    job = daily.DailyJob(wh, policies, read_table(spark, root, "run_manifests"), SNAPSHOT_AS_OF, FRESHNESS_AS_OF)
+    return job.run(fail_on_errors=False)
+
+
 def policy_chunk_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply every policy revision in publication order to a chunk table kept as snapshots."""
     store = SnapshotTable(spark, new_work_dir(spark, "policy-chunks"), CHUNK_COLUMNS)
-    waves = revision_waves(read_table(spark, root, "policy_documents"))
-    count = waves.agg(F.max("_wave")).first()[0] or 0
-    for wave in range(1, count + 1):
-        stored = store.current()
-        table, changes = text.upsert_policy_chunks(stored, waves.where(F.col("_wave") == wave).drop("_wave"))
-        store.commit(table, changes)
+    store.commit(*text.upsert_policy_chunks(store.current(), read_table(spark, root, "policy_documents")))
     return store.current()
 
 
 def publish_views(spark: SparkSession, root: str) -> DataFrame:
-    """Materialize each layer table once, then publish the per-layer views over them."""
-    lay = Layers(spark, root)
+    """Write each layer table once, then publish the per-layer views over them."""
+    lay = Layers(spark, root, materialized=True)
     work = new_work_dir(spark, "views")
-    tables = {
-        "bronze_triage": lay.bronze("triage"),
-        "bronze_vitals": lay.bronze("vitals"),
-        "bronze_adt": lay.bronze("adt"),
-        "bronze_chief_complaints": lay.bronze("chief_complaints"),
-        "silver_triage": lay.silver_triage,
-        "silver_triage_quarantine": lay.triage_quarantine,
-        "silver_vitals": lay.silver_vitals,
-        "silver_adt": lay.silver_adt,
-        "silver_chief_complaints": lay.silver_complaints,
-        "silver_patient_location_history": lay.location_history,
-        "gold_patient_360": lay.patient_360,
-        "gold_hospital_command_center": lay.command_center,
-        "gold_department_hourly": lay.department_hourly,
-        "gold_live_alerts": lay.live_alerts,
-        "gold_triage_training": lay.triage_training,
-    }
-    if table_exists(spark, root, "triage_predictions"):
-        tables["model_quality"] = predictions.model_quality(lay.predictions, lay.triage_training)
-        tables["predictions_current"] = predictions.predictions_current(lay.predictions, lay.patient_360)
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{work}/{name}"
-        df.write.parquet(paths[name])
+    tables = {f"{layer}_{name}": df for (layer, name), df in _assets(spark, root, lay).items() if name != "policy_chunks"}
+    predictions_stored = tables["gold_triage_predictions"] is not None
+    paths = {name: f"{work}/{name}" for name, df in tables.items() if df is not None}
+    for name, path in paths.items():
+        tables[name].write.parquet(path)
+    if predictions_stored:
+        paths |= views.prediction_queries(*(paths[f"gold_{t}"] for t in ("triage_predictions", "triage_training", "patient_360")))
     return views.publish_views(spark, paths, location=work)

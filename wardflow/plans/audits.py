@@ -214,10 +214,12 @@ def audit_run_inserts(manifests: DataFrame, assets: Mapping[str, DataFrame]) ->
     """Per run and asset, rows and patients with the run's id prefix against the manifest."""
     runs = manifests.where(F.col("rows").isNotNull())
     rows = _union([df.select(F.lit(name).alias("asset"), "patient_id") for name, df in assets.items()])
+    # Rows are counted per patient first: only one row each is matched to runs.
+    patients = rows.where(F.col("patient_id").isNotNull()).groupBy("asset", "patient_id").agg(F.count("*").alias("_n"))
     counted = (
-        _rows_by_run(rows.where(F.col("patient_id").isNotNull()), runs)
+        _rows_by_run(patients, runs)
         .groupBy("run_id", "asset")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.countDistinct("patient_id").alias("_patients"))
+        .agg(F.sum("_n").alias("_rows"), F.count("*").alias("_patients"))
     )
     grid = runs.select(
         "run_id", "num_patients", "rows", F.explode(F.array(*[F.lit(a) for a in assets])).alias("asset")
@@ -310,6 +312,33 @@ def audit_feed_contract(feeds: Mapping[str, DataFrame], bed_pools: DataFrame, as
     return _union(parts).withColumn("passed", F.col("violations") == 0)
 
 
+def run_findings(
+    assets: Mapping[tuple[str, str], DataFrame | None], manifests: DataFrame, deliveries: DataFrame, checked_at: str
+) -> dict[str, tuple[str, DataFrame]]:
+    """Severity and findings of every audit of a run, over the same tables that ``audit_assets`` takes.
+
+    ``deliveries`` are the delivered triage rows, to which the manifests are held.
+    """
+    s_triage, p360 = assets["silver", "triage"], assets["gold", "patient_360"]
+    stored = assets["gold", "triage_predictions"]
+    predictions = s_triage.select(*KEY, F.lit(None).cast("int").alias("predicted_triage_acuity")).limit(0) if stored is None else stored
+    tables = {"silver_triage": s_triage, "patient_360": p360, "triage_predictions": predictions}
+    ranges = {"silver_triage": (s_triage, "triage_acuity"), "triage_predictions": (predictions, "predicted_triage_acuity")}
+    keys = {"triage_predictions": KEY, "patient_360": ["patient_id"], "silver_triage": ["event_id"]}
+    of_runs = {f"{layer}_{name}": df for (layer, name), df in assets.items() if f"{layer}_{name}" in RUN_ASSET_EXPECTATION}
+    return {
+        "audit_assets": ("error", audit_assets(assets)),
+        "audit_label_range": ("error", audit_label_range(ranges)),
+        "audit_grain_profile": ("error", audit_grain_profile(tables)),
+        "audit_unique_keys": ("error", audit_unique_keys({name: (tables[name], key) for name, key in keys.items()})),
+        "audit_prediction_coverage": ("error", audit_prediction_coverage(p360, stored)),
+        "audit_freshness": ("error", audit_freshness(assets["gold", "hospital_command_center"], checked_at, max_hours=36)),
+        "audit_manifest": ("error", audit_manifest(manifests, deliveries)),
+        "audit_run_inserts": ("error", audit_run_inserts(manifests, {**of_runs, "triage_predictions": predictions})),
+        "audit_bed_conflicts": ("warning", audit_bed_conflicts(p360)),
+    }
+
+
 def validate_run(findings: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
     """One row per check (check_name, severity, violations) and whether the run fails.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.dedup import dedup_first_arrival
 from wardflow.operators.quality import gate_ids
 from wardflow.plans import gold, silver
-from wardflow.session import materialize
+from wardflow.session import stored_once
 from wardflow.sources.tables import read_feed, read_table
 
 # Reporting instants used by the operational snapshot and dashboard defaults.
@@ -42,8 +42,8 @@ class Layers:
         self.materialized = materialized
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Checkpoint shared layers when this instance serves a multi-pass job."""
-        return materialize(df) if self.materialized else df
+        """Write shared layers once when this instance serves a multi-pass job."""
+        return stored_once(df, "layer") if self.materialized else df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

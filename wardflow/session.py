@@ -70,3 +70,10 @@ def materialize(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/wardflow/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def stored_once(df, purpose: str):
+    """Write ``df`` to a fresh folder as Parquet and read it back; later passes read only the columns they need."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
