@@ -25,7 +25,8 @@ def test_components_of_long_paths_and_stars(spark):
 
 
 def test_archives_give_every_payload_back(spark):
-    pages = [(1, "http://a.example/x y", "same\r\n\r\nWARC/1.1"), (2, None, "same\r\n\r\nWARC/1.1"), (3, "u", None), (4, "u", ""), (5, "u", "é漢")]
+    long_id = 2**53 + 1
+    pages = [(None, "u", "no id"), (long_id, "u", "long"), (long_id + 1, "u", "long"), (1, "http://a.example/x y", "same\r\n\r\nWARC/1.1"), (2, None, "same\r\n\r\nWARC/1.1"), (3, "u", None), (4, "u", ""), (5, "u", "é漢")]
     path = new_work_dir(spark, "test-archives")
     write_archives(spark.createDataFrame(pages, "id long, url string, payload string"), path, "2024-06-01T00:00:00Z")
     rows = {r["id"]: r for r in read_archives(spark, path).collect()}
@@ -34,12 +35,14 @@ def test_archives_give_every_payload_back(spark):
         full = rows[row["refers_to"]] if row["record_type"] == "revisit" else row
         assert bytes(full["payload"]) == data
         assert (row["size"], row["digest"]) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
-    assert {k: r["refers_to"] for k, r in rows.items()} == {1: 2, 2: None, 3: 4, 4: None, 5: None}
+    assert {k: r["refers_to"] for k, r in rows.items()} == {
+        None: None, long_id: long_id + 1, long_id + 1: None, 1: 2, 2: None, 3: 4, 4: None, 5: None,
+    }
 
 
 @pytest.fixture(scope="module")
 def trees(spark):
-    return train(spark, pages=200)
+    return train(spark)
 
 
 def test_page_texts_on_held_out_layouts(trees):
@@ -63,6 +66,44 @@ def test_page_texts_of_odd_pages(spark, trees):
     assert rows[1] == rows[2] == rows[5] == rows[6] == ""
 
 
+TEXT = "The council met on Monday. It agreed on a new plan for the old harbour, and the work begins in spring."
+
+
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{TEXT}</article>", TEXT),
+        (f"<html><body><article><svg class=i /><p>{TEXT}</p><svg><path d=x /></svg><p>{TEXT}</p></article></body>", f"{TEXT}\n{TEXT}"),
+        (f"<body>{TEXT} <b>{TEXT}</b></body>", f"{TEXT} {TEXT}"),
+        (
+            f"<nav><a href=/>Home</a></nav><article><h1>Harbour</h1><p>{TEXT}</p><h2>Sources</h2><ul>"
+            "<li><a href=/1>Minutes of the council, March session</a></li><li><a href=/2>A history of the old harbour</a> by R. Lee</li></ul></article>",
+            f"Harbour\n{TEXT}\nSources\nMinutes of the council, March session\nA history of the old harbour by R. Lee",
+        ),
+    ],
+)
+def test_page_texts_written_by_hand(trees, page, expected):
+    assert main_texts([page], trees) == [expected]
+
+
+def test_similar_vectors_of_several_lengths_and_with_a_common_direction(spark):
+    rng = np.random.default_rng(8)
+    rows, pairs = [], 0
+    for size, count in ((24, 3), (32, 1500)):
+        base = rng.standard_normal((count, size)) / np.sqrt(size) + 1.2 / np.sqrt(size)
+        base /= np.linalg.norm(base, axis=1)[:, None]
+        aside = rng.standard_normal((count, size))
+        aside -= (aside * base).sum(1)[:, None] * base
+        near = 0.95 * base + np.sqrt(1 - 0.95**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+        unit = np.concatenate([base, near]).astype(np.float32)
+        exact = unit.astype(np.float64) / np.linalg.norm(unit.astype(np.float64), axis=1)[:, None]
+        pairs += (exact @ exact.T >= 0.9).sum() - len(exact)
+        rows += [(len(rows) + k, v.tolist()) for k, v in enumerate(unit)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert 0.97 * pairs <= sum(r["n_links"] for r in found) <= pairs
+    assert all(r["n_links"] for r in found if r["id"] < 6)
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((30, 16))

@@ -40,6 +40,13 @@ class Layouts:
     def paragraphs(self, low: int, high: int, words: int) -> str:
         return "".join(self.element("p", self.words(1, words)) for _ in range(self.rng.randint(low, high)))
 
+    def sources(self) -> str:
+        """The sources an article names: linked titles, most with a few more words."""
+        rng = self.rng
+        items = (f'<a href="/{k}">{self.words(3, 12)}</a> {self.words(0, 6)}' for k in range(rng.randint(2, 8)))
+        heading = self.element(rng.choice(["h2", "h3"]), self.words(1, 2))
+        return heading + self.element(rng.choice(["ol", "ul"]), "".join(self.element("li", item) for item in items))
+
     def boilerplate(self) -> str:
         rng = self.rng
         kind = rng.randrange(7)
@@ -69,8 +76,10 @@ class Layouts:
                 parts.append(self.element("p", self.words(1, 120)))
             elif kind < 0.87:
                 parts.append(self.element("h2", self.words(1, 8)))
-            elif kind < 0.93:
+            elif kind < 0.90:
                 parts.append(self.element("ul", "".join(self.element("li", self.words(2, 20)) for _ in range(4))))
+            elif kind < 0.96:
+                parts.append(self.sources())
             else:
                 parts.append(self.element("blockquote", self.words(5, 40)))
         if rng.random() < 0.35:

@@ -19,6 +19,7 @@ conflicts with nothing. Rows that repeat an id are packed as separate documents.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -67,10 +68,17 @@ class Bins:
         return number, self.capacity - room
 
 
+def whole_numbers(values: Iterable[int | None]) -> pd.Series:
+    """A column of exact whole numbers and gaps."""
+    return pd.Series(pd.array(list(values), dtype="Int64"))
+
+
 def _pack(capacity: int, per_source: int):
     def run(shard: pd.DataFrame) -> pd.DataFrame:
         bins = Bins(capacity, per_source)
         number, rows = shard["shard"].iloc[0], []
+        # Ids come as text: a column of numbers with gaps would lose the last digits of long ones.
+        shard["id"] = whole_numbers(None if pd.isna(x) else int(x) for x in shard["id"])
         shared = shard["cluster"].duplicated(keep=False) & shard["cluster"].notna()
         order = shard.assign(rest=shard["length"] % capacity, shared=shared)
         order = order.sort_values(["rest", "id", "cluster"], ascending=[False, True, True], kind="stable")
@@ -85,7 +93,7 @@ def _pack(capacity: int, per_source: int):
                 at, position = bins.place(rest, source, doc.cluster if doc.shared else None)
                 rows.append((doc_id, full, full * capacity, rest, f"{number}-{at}", position))
         out = pd.DataFrame(rows, columns=["id", "piece", "begin", "length", "sequence", "position"])
-        return out.astype({"id": "Int64"})
+        return out.assign(id=whole_numbers(r[0] for r in rows))
 
     return run
 
@@ -105,11 +113,11 @@ def pack(
     value that duplicates share.
     """
     rows = documents.select(
-        F.col(id_column).cast("long").alias("id"),
+        F.col(id_column).cast("long").cast("string").alias("id"),
         F.greatest(F.coalesce(length.cast("long"), F.lit(0)), F.lit(0)).alias("length"),
         F.col(source_column).cast("string").alias("source"),
         cluster.alias("cluster"),
     )
     shards = max(1, -(-documents.count() // SHARD_ROWS))
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id", "length", F.lit("shard")), F.lit(shards)))
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64(F.col("id").cast("long"), "length", F.lit("shard")), F.lit(shards)))
     return dealt.groupBy("shard").applyInPandas(_pack(capacity, per_source), PIECE)

@@ -34,7 +34,8 @@ PAGES_AT_ONCE = 200
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|head|select|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+    r"|<(script|style|noscript|template|svg|iframe|title|select|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
@@ -46,7 +47,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr button".split()
 )
-VOID = frozenset("area base col embed hr link meta param source track".split())
+VOID = frozenset("area base col embed head hr link meta param source track".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 MAIN_TAGS = frozenset(("article", "main"))
 SIDE_TAGS = frozenset("nav aside header footer form menu dialog fieldset".split())
@@ -80,11 +81,16 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            own = elements[stack[-1]]
+            at_top = stack[-1]
+            if elements[at_top].tag in ("html", "body"):  # loose text is a paragraph of its own
+                elements.append(Element("p", at_top, elements[at_top].depth + 1, elements[at_top].children, []))
+                elements[at_top].children += 1
+                at_top = len(elements) - 1
+            own = elements[at_top]
             own.length += len(text)
             own.linked += min(linked, len(text))
             own.sentences += len(_SENTENCE.findall(text))
-            blocks.append((stack[-1], text))
+            blocks.append((at_top, text))
         parts.clear()
         linked = 0
 

@@ -5,20 +5,24 @@ the rotation, then the rotation for the codes. Codes are cut into substrings, ea
 one hash table. Vectors that share a key in some table are compared by the cosine of the original
 vectors in double precision. Several rotations give as many substrings as the wanted recall needs.
 
+How many tables that takes is worked out on the sample, from the angles that pairs at the threshold keep
+once the mean is subtracted: they grow if all vectors share a direction. Few vectors are compared in one table.
+
 A pair that meets in several tables counts in the first one only. Each bucket reports how many links
 a vector has there and its component in the bucket, not the pairs, so the output stays linear
 in the input. Equal vectors are compared once, whatever their number, and a bucket too large for one task is dealt
 over pairs of blocks.
 
-Vectors that are null, empty, zero, or hold null or non-finite components link with nothing, nor do vectors
-whose length differs from most. Rows that repeat an id are returned each; rows without an id have no component.
+Vectors that are null, empty, zero, or hold null or non-finite components link with nothing. Vectors of
+different lengths never link with each other. Rows that repeat an id are returned each; rows without an id have no component.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log, log2
+from functools import reduce
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,7 @@ SAMPLE_ROWS = 20_000
 BUCKET_ROWS = 256
 BLOCK_ROWS = 2_000
 MISSED = 0.003
+MOST_TABLES = 2_000
 
 
 @dataclass
@@ -61,15 +66,30 @@ def quantise(sample: np.ndarray, rotation: np.ndarray, rounds: int = 30) -> np.n
     return rotation
 
 
+def kept_angles(unit: np.ndarray, mean: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """Angle between each sampled vector and one at ``cosine`` to it, seen from the mean."""
+    aside = rng.standard_normal(unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    near = cosine * unit + np.sqrt(1 - cosine**2) * aside / np.where(length, length, 1)
+    a, b = unit - mean, near - mean
+    products = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return np.arccos(np.clip((a * b).sum(axis=1) / np.where(products, products, 1), -1, 1))
+
+
 def fit_codes(sample: np.ndarray, rows: int, cosine: float) -> Codes:
-    """Codes for ``rows`` vectors; the number of tables follows from the chance that two vectors at ``cosine`` share a bit."""
+    """Codes for ``rows`` vectors, with as many tables as keep the expected share of missed pairs below ``MISSED``."""
     size = sample.shape[1]
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     mean = unit.mean(axis=0)
-    width = max(4, ceil(log2(max(rows, 1) / BUCKET_ROWS))) if rows > BUCKET_ROWS else 4
-    shared = (1 - 1.15 * np.arccos(cosine) / np.pi) ** width
-    tables = ceil(log(MISSED) / log(1 - shared))
+    if rows <= BUCKET_ROWS:
+        return Codes(mean, np.zeros((size, 0)), 0, 1)
+    width = max(4, ceil(log2(rows / BUCKET_ROWS)))
     rng = np.random.default_rng(11)
+    shared = np.clip(1 - 1.15 * kept_angles(unit, mean, cosine, rng) / np.pi, 0.05, 1) ** width
+    tables = 1
+    while ((1 - shared) ** tables).mean() > MISSED and tables < MOST_TABLES:
+        tables += 1 + tables // 50
     turns = []
     for _ in range(ceil(width * tables / size)):
         start, _ = np.linalg.qr(rng.standard_normal((size, size)))
@@ -151,15 +171,21 @@ def similar_vectors(
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     classes = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    sizes = classes.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
+    sizes = classes.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
     everything = rows.join(classes.withColumnRenamed("id", "first"), "vector", "left")
     if not sizes:
         return _result(everything.withColumns({"links": F.lit(0), "component": F.lit(None).cast("long")}))
-    size, count = sizes[0]
-    same = classes.where(F.size("vector") == size)
+    found = [_links_of(classes.where(F.size("vector") == size), count, cosine) for size, count in sizes]
+    found = stored(reduce(DataFrame.union, found), "vector-links")
+    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    components = connected_components(found).withColumnRenamed("node", "first")
+    return _result(everything.join(links, "first", "left").join(components, "first", "left"))
+
+
+def _links_of(same: DataFrame, count: int, cosine: float) -> DataFrame:
+    """Number of links of each vector in each table, and its component there, among ``count`` different vectors of one length."""
     sample = same.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
     codes = fit_codes(_matrix(sample["vector"]), count, cosine)
-
     schema = same.select("id", "copies", "vector", F.array(F.lit(0)).alias("keys")).schema
     keyed = same.select("id", "copies", "vector").mapInArrow(_keys(codes), schema)
     entries = keyed.select("*", F.posexplode("keys").alias("number", "key"))
@@ -169,11 +195,7 @@ def similar_vectors(
     placed = placed.withColumn("block", block_of(F.col("id"), blocks))
     placed = placed.withColumn("tile", F.explode(tiles(F.col("block"), blocks)))
     placed = placed.withColumn("run", F.xxhash64("number", "key", "tile")).drop("n", "key")
-    found = placed.repartition("run").sortWithinPartitions("run").mapInArrow(_links(cosine), "a long, b long, links long")
-    found = stored(found, "vector-links")
-    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    components = connected_components(found).withColumnRenamed("node", "first")
-    return _result(everything.join(links, "first", "left").join(components, "first", "left"))
+    return placed.repartition("run").sortWithinPartitions("run").mapInArrow(_links(cosine), "a long, b long, links long")
 
 
 def _result(rows: DataFrame) -> DataFrame:

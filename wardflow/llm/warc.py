@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.packing import whole_numbers
+
 RECORD_ID = "urn:record:"
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -111,7 +113,7 @@ def _parse(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 )
                 at = end + len(END)
             out = pd.DataFrame(rows, columns=["id", "url", "record_type", "refers_to", "size", "digest", "payload"])
-            yield out.astype({"id": "Int64", "refers_to": "Int64"})
+            yield out.assign(id=whole_numbers(r[0] for r in rows), refers_to=whole_numbers(r[3] for r in rows))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
