@@ -21,35 +21,53 @@ from wardflow.sources.tables import read_table
 REPEATED_BYTES = 200  # about forty words
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row_id``: the document's id, or a hash of id and text where ids are missing or repeated.
+
+    Only rows that are equal in both then share it, so no row can get the decision or the text of another.
+    """
+    ids = docs.groupBy(F.col("doc_id").alias("_seen_id")).count().where("count > 1 or _seen_id is null")
+    ids = stored(ids.select("_seen_id", F.lit(True).alias("_seen_again")), "repeated-ids")
+    joined = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_seen_id"]), "left")
+    own = F.when(F.col("_seen_again"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return joined.withColumn("_row_id", own).drop("_seen_id")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a draw weighted by quality selects.
+    """Keep the documents that a draw weighted by quality selects; equal rows stay or go together.
 
-    Documents without an id go, and of rows that repeat an id one stays.
+    Labels of ids that occur more than once do not count.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    chosen = select_by_quality(texts, *quality_labels(read_table(spark, sf_dir, "labels")))
-    kept = docs.join(chosen.where("kept").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = with_row_ids(docs)
+    labels = quality_labels(read_table(spark, sf_dir, "labels"))
+    chosen = select_by_quality(rows.select(F.col("_row_id").alias("id"), "text"), *labels).where("kept")
+    return rows.join(chosen.select(F.col("id").alias("_row_id")), "_row_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = near_duplicates(docs, shingle_words=5, percent=80).where("kept")
-    return docs.join(kept.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id. Of equal rows one stays."""
+    rows = with_row_ids(docs)
+    kept = near_duplicates(rows, id_column="_row_id", shingle_words=5, percent=80).where("kept")
+    kept = stored(kept.select(F.col("id").alias("_row_id")), "kept-rows")
+    rows = rows.join(kept, "_row_id", "left_semi")
+    again = rows.where("_seen_again").dropDuplicates(["_row_id"])
+    return rows.where("_seen_again is null").union(again).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur in more than one place; a document with nothing else in it goes."""
-    cut = without_repeats(docs, length=REPEATED_BYTES).where("n_removed > 0")
+    rows = with_row_ids(docs)
+    cut = without_repeats(rows, id_column="_row_id", length=REPEATED_BYTES).where("n_removed > 0")
     # A cut may split a character; what is left of it is no valid text.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return _with_new_text(docs, cut.select("id", text.alias("new_text")))
+    return _with_new_text(rows, cut.select(F.col("id").alias("_row_id"), text.alias("_new_text"))).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace e-mail and IP addresses, payment cards and phone numbers by their kind in brackets."""
-    found = personal_data(docs).where("spans <> ''")
-    return _with_new_text(docs, found.select("id", F.col("masked").alias("new_text")))
+    rows = with_row_ids(docs)
+    found = personal_data(rows, id_column="_row_id").where("spans <> ''")
+    return _with_new_text(rows, found.select(F.col("id").alias("_row_id"), F.col("masked").alias("_new_text"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +75,17 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs).withColumnRenamed("id", "doc_id")
 
 
-def _with_new_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``changed`` (``id``, ``new_text``) and their lengths in place of the old ones.
+def _with_new_text(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """``rows`` with the texts of ``changed`` (``_row_id``, ``_new_text``) and their lengths in place of the old ones.
 
     A document whose new text is blank goes; one that was blank before and has no new text stays.
     """
-    joined = docs.join(changed, docs["doc_id"] == changed["id"], "left")
-    joined = joined.where(changed["new_text"].isNull() | changed["new_text"].rlike(r"\S"))
-    text = F.coalesce(changed["new_text"], docs["text"])
-    length = F.when(changed["new_text"].isNull(), docs["n_chars"]).otherwise(F.length(changed["new_text"]).cast("long"))
-    new = {"text": text, "n_chars": length}
-    return joined.select(*(new.get(c, docs[c]).alias(c) for c in docs.columns))
+    # Equal rows have equal new texts under one id; more than one of them would multiply the rows.
+    joined = rows.join(changed.dropDuplicates(["_row_id"]), "_row_id", "left")
+    new = F.col("_new_text")
+    joined = joined.where(new.isNull() | new.rlike(r"\S"))
+    length = F.when(new.isNull(), F.col("n_chars")).otherwise(F.length(new).cast("long"))
+    return joined.withColumn("n_chars", length).withColumn("text", F.coalesce(new, "text")).select(rows.columns)
 
 
 STAGES = [
