@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.ids import run_of_landing_file
 from wardflow.operators import merge
 from wardflow.operators.chunking import chunk_documents as chunk_documents_of
-from wardflow.plans import audits, dashboard, deliveries, gold, modeling, predictions, text
+from wardflow.plans import audits, corrections, dashboard, deliveries, drift, gold, modeling, predictions, text
 from wardflow.plans import release as release_flow
 from wardflow.plans import stays, views
 from wardflow.plans.layers import OPEN_BEDS_AS_OF, SNAPSHOT_AS_OF, Layers
@@ -74,6 +74,19 @@ def readmissions(spark: SparkSession, root: str) -> DataFrame:
     return stays.readmissions(Layers(spark, root).location_history)
 
 
+def icu_move_alerts(spark: SparkSession, root: str) -> DataFrame:
+    lay = Layers(spark, root)
+    return stays.icu_move_alerts(lay.location_history, lay.silver_vitals)
+
+
+def event_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.event_corrections({feed: read_feed(spark, root, feed) for feed in FEEDS})
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.feature_drift(Layers(spark, root).silver_triage)
+
+
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.feed_reconciliation({feed: read_feed(spark, root, feed) for feed in FEEDS})
 
@@ -173,6 +186,10 @@ def admissions_forecast(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.admissions_forecast(hourly_admissions(spark, root), window=6, horizon=12)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.forecast_backtest(hourly_admissions(spark, root), window=6, horizon=12)
+
+
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.executive_summary(Layers(spark, root).patient_360)
 

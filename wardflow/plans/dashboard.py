@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clinical import ADMIT, ADT_TYPES
@@ -218,6 +218,26 @@ def admissions_forecast(admissions: DataFrame, window: int = 6, horizon: int = 1
     ).orderBy("forecast_hour")
 
 
+def forecast_backtest(admissions: DataFrame, window: int = 6, horizon: int = 12) -> DataFrame:
+    """How wrong ``admissions_forecast`` would have been, had it been made at every past hour.
+
+    One row for each number of hours ahead. Forecasts for hours after the last observed one cannot be judged and are
+    left out; an hour without admissions counts as 0. There is one row per hour here, whatever the number of patients.
+    """
+    hour = F.unix_seconds("ts") / 3600
+    recent = Window.orderBy(hour).rangeBetween(1 - window, 0)
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("hours_ahead")
+    forecasts = admissions.select("ts", round_half_up(F.avg("admissions").over(recent)).cast("double").alias("estimate"))
+    forecasts = forecasts.select("estimate", ahead, "ts").withColumn("ts", F.col("ts") + F.make_dt_interval(hours=F.col("hours_ahead")))
+    judged = forecasts.where(F.col("ts") <= admissions.select(F.max("ts")).scalar()).join(admissions, "ts", "left")
+    error = F.col("estimate") - F.coalesce("admissions", F.lit(0))
+    errors = judged.groupBy("hours_ahead").agg(
+        F.count("*").alias("forecasts"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_absolute_error")
+    )
+    every = admissions.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("hours_ahead"))
+    return every.join(errors, "hours_ahead", "left").fillna(0, ["forecasts"]).orderBy("hours_ahead")
+
+
 def executive_summary(p360: DataFrame) -> DataFrame:
     """All triaged patients, admitted and ICU patients, rounded mean admitted acuity."""
     admitted = F.col("is_currently_admitted")

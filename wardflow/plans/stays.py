@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.clinical import DISCHARGE
 from wardflow.functions.time import hour_floor
 from wardflow.schemas import KEY
 
@@ -102,3 +103,29 @@ def bed_occupancy_timeline(history: DataFrame, bed_pools: DataFrame) -> DataFram
     return spine.join(changes, ["event_hour", "department"], "left").select(
         "event_hour", "department", F.sum(F.coalesce("change", F.lit(0))).over(so_far).cast("bigint").alias("beds_occupied"), "capacity"
     )
+
+
+def icu_move_alerts(history: DataFrame, silver_vitals: DataFrame) -> DataFrame:
+    """For every move into intensive care, the encounter's readings up to then and the first alert among them.
+
+    A move is a version in the ICU, other than a discharge, that follows one elsewhere or none. Readings are reduced to one
+    row per move before anything else is joined.
+    """
+    before = F.lag("department").over(Window.partitionBy(*KEY).orderBy("__START_AT"))
+    moves = history.withColumn("from_department", before).where(
+        (F.col("department") == "ICU") & (F.col("event_type") != DISCHARGE) & ~F.col("from_department").eqNullSafe("ICU")
+    )
+    moves = moves.select(*KEY, F.col("__START_AT").alias("moved_ts"), "from_department")
+    alert = F.coalesce("operational_alert_flag", F.lit(False))
+    readings = silver_vitals.select(*KEY, "event_ts", "event_id", "operational_alert_flag")
+    seen = readings.join(moves.select(*KEY, "moved_ts"), KEY).where("event_ts <= moved_ts").groupBy(*KEY, "moved_ts").agg(
+        F.count("*").alias("readings"), F.count_if(alert).alias("alerts"),
+        F.min(F.when(alert, F.col("event_ts"))).alias("first_alert_ts"),
+        F.max(F.struct("event_ts", "event_id", "operational_alert_flag")).alias("latest"),
+    )
+    lead = (F.unix_micros("moved_ts") - F.unix_micros("first_alert_ts")) / 60_000_000
+    return moves.join(seen, [*KEY, "moved_ts"], "left").select(
+        *KEY, "moved_ts", "from_department",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("readings", "alerts")),
+        "first_alert_ts", lead.alias("lead_minutes"), F.col("latest.operational_alert_flag").alias("last_flag"),
+    )
