@@ -81,3 +81,13 @@ def test_empty_tables(spark):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     assert corpus_pipeline.run(spark, path).count() == 0
+
+
+def test_pages_become_packed_sequences(spark):
+    path = new_work_dir(spark, "test-pages")
+    article = "<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{}.</p></article><footer>Imprint</footer>"
+    pages = [(k, f"http://Site.example/{k}", article.format(words(k // 2))) for k in range(6)] + [(6, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{path}/pages.parquet")
+    packed = {r["doc_id"]: r for r in corpus_pipeline.page_corpus(spark, path).collect()}
+    assert sorted(packed) == [0, 2, 4]  # every second page repeats the one before it
+    assert packed[0]["length"] == len(f"Title\n{words(0)}.") + 1
