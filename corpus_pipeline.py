@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.personal_data import personal_data
-from wardflow.llm.queries import pack_documents, quality_labels
+from wardflow.llm.queries import main_text_of_pages, pack_documents, quality_labels
 from wardflow.llm.repeats import without_repeats
 from wardflow.llm.resampling import select_by_quality
 from wardflow.llm.work import stored
@@ -99,7 +99,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of all documents of ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    return run_stages(spark, read_table(spark, sf_dir, "documents"), sf_dir, STAGES)
+
+
+def run_stages(spark: SparkSession, docs: DataFrame, sf_dir: str, stages: list[tuple]) -> DataFrame:
+    """``docs`` after all ``stages``, each written before the next one reads it."""
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
+
+
+def page_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed sequences of the main text of all web pages; ``doc_id`` is the page's id and the host its source.
+
+    Pages have no quality labels, so they enter at the second stage. Pages without main text go.
+    """
+    pages = main_text_of_pages(spark, sf_dir).where("n_chars > 0")
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1))
+    docs = pages.select(F.col("page_id").alias("doc_id"), "text", F.lit(None).cast("string").alias("lang"), host.alias("source"), "n_chars")
+    return run_stages(spark, stored(docs, "page-texts"), sf_dir, STAGES[1:])
