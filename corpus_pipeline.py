@@ -28,6 +28,8 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     """
     ids = docs.groupBy(F.col("doc_id").alias("_seen_id")).count().where("count > 1 or _seen_id is null")
     ids = stored(ids.select("_seen_id", F.lit(True).alias("_seen_again")), "repeated-ids")
+    if ids.isEmpty():
+        return docs.withColumns({"_row_id": F.col("doc_id"), "_seen_again": F.lit(None).cast("boolean")})
     joined = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_seen_id"]), "left")
     own = F.when(F.col("_seen_again"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
     return joined.withColumn("_row_id", own).drop("_seen_id")
@@ -48,8 +50,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep one document of each group of near copies: the one with the smallest id. Of equal rows one stays."""
     rows = with_row_ids(docs)
     kept = near_duplicates(rows, id_column="_row_id", shingle_words=5, percent=80).where("kept")
-    kept = stored(kept.select(F.col("id").alias("_row_id")), "kept-rows")
-    rows = rows.join(kept, "_row_id", "left_semi")
+    rows = rows.join(kept.select(F.col("id").alias("_row_id")), "_row_id", "left_semi")
     again = rows.where("_seen_again").dropDuplicates(["_row_id"])
     return rows.where("_seen_again is null").union(again).select(docs.columns)
 
