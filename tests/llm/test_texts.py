@@ -177,6 +177,13 @@ def test_packing_fills_sequences_without_conflicts(spark):
     assert {k: sum(p["length"] for p in pieces if p["id"] == k) for k in facts} == {k: r[1] or 0 for k, r in facts.items()}
 
 
+def test_packing_keeps_long_and_missing_ids(spark):
+    ids = [2**53 + 1, 2**53 + 2, None, 7]
+    docs = spark.createDataFrame([(i, 10, "a") for i in ids], "doc_id long, size int, source string")
+    found = [r["id"] for r in pack(docs, F.col("size"), F.lit(None).cast("long"), capacity=100).collect()]
+    assert sorted(found, key=lambda i: i or 0) == [None, 7, 2**53 + 1, 2**53 + 2]
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     rows = [("ab", "a b\nc d"), ("ba", "c d\na b"), ("a", "a b"), ("b", "c d"), ("other", "a b\nc e")]
     found = fingerprints(spark.createDataFrame(rows, "name string, text string"), ["name"])
