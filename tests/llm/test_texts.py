@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wardflow.llm import personal_data, repeats
+from wardflow.llm import personal_data, pieces, repeats
 from wardflow.llm.fingerprints import combined, compared_fingerprints, fingerprints
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.packing import pack
@@ -163,9 +164,9 @@ def test_packing_fills_sequences_without_conflicts(spark):
     rng = random.Random(4)
     rows = [(k, rng.choice([None, 0, 5, 30, 70, 130]), rng.choice("ab"), k // 3 if k % 2 else None) for k in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, size long, source string, copies long")
-    pieces = pack(docs, F.col("size"), F.col("copies"), capacity=100, per_source=2).collect()
+    parts = pack(docs, F.col("size"), F.col("copies"), capacity=100, per_source=2).collect()
     facts, sequences = {r[0]: r for r in rows}, {}
-    for p in pieces:
+    for p in parts:
         sequences.setdefault(p["sequence"], []).append(p)
     for held in sequences.values():
         held.sort(key=lambda p: (p["position"], p["length"]))
@@ -174,7 +175,7 @@ def test_packing_fills_sequences_without_conflicts(spark):
         clusters = [facts[p["id"]][3] for p in held if facts[p["id"]][3] is not None]
         assert len(clusters) == len(set(clusters))
         assert all([facts[p["id"]][2] for p in held].count(s) <= 2 for s in "ab")
-    assert {k: sum(p["length"] for p in pieces if p["id"] == k) for k in facts} == {k: r[1] or 0 for k, r in facts.items()}
+    assert {k: sum(p["length"] for p in parts if p["id"] == k) for k in facts} == {k: r[1] or 0 for k, r in facts.items()}
 
 
 def test_packing_keeps_long_and_missing_ids(spark):
@@ -226,4 +227,34 @@ def test_pieces_have_the_best_score_and_decode_to_the_text(spark):
         missing = sum(c not in vocabulary.ids for c in marked)
         if not missing:
             assert not of_byte & set(rows[k]["ids"])
-            assert sum(vocabulary.scores[vocabulary.pieces[i]] for i in rows[k]["ids"]) == best[-1]
+            assert sum(vocabulary.scores[vocabulary.pieces[i]] for i in rows[k]["ids"]) == pytest.approx(best[-1])
+
+
+def test_pieces_of_frequent_words_stay_whole():
+    vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for word in ("the", "and", "with", "people"):
+        assert [vocabulary.pieces[i] for i in committed(SPACE + word, vocabulary)] == [SPACE + word]
+
+
+def test_search_in_windows_gives_the_same_pieces_in_bounded_memory(monkeypatch):
+    vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    trie = pieces.Trie(vocabulary)
+    texts = [prose(1, 300), "", "x" * 500 + " y", "a" + " " * 300 + "b " * 90, prose(2, 5), "é漢" * 200]
+    marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+    whole = pieces.encode_texts(marked, vocabulary, trie)
+    monkeypatch.setattr(pieces, "WINDOW", 64)
+    monkeypatch.setattr(pieces.windows, "__defaults__", (64,))
+    assert all("".join(pieces.windows(t)) == t for t in marked)
+    for a, b in zip(whole, pieces.encode_texts(marked, vocabulary, trie)):
+        assert a.tolist() == b.tolist()
+    monkeypatch.undo()
+
+    def working_memory(text):
+        tracemalloc.start()
+        ids, _ = pieces.encode_texts([text], vocabulary, trie)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak - 3 * ids.nbytes
+
+    line = SPACE + prose(3, 1000).replace(" ", SPACE)
+    assert working_memory(line * 200) < 1.2 * working_memory(line * 50)

@@ -5,14 +5,21 @@ positions that some piece can still reach. As soon as all surviving paths pass t
 the pieces before it are final and their ids are committed, so memory does not grow with the text.
 
 Spaces become "▁" and only begin pieces in common vocabularies. Every such word start is a
-boundary that all paths share, so all words of a batch are searched side by side with array operations.
-For a vocabulary with pieces that run across word starts, each text is one stream.
+boundary that all paths share, so all words of a window are searched side by side with array operations, and
+their ids are committed before the next window is read. A word longer than a window is streamed on its own, as
+is every text if the vocabulary has pieces that run across word starts.
+
+Piece scores have to be log probabilities. Vocabularies of merges store the order of the merges instead, which
+cannot be added up: two early merges would always beat the later one that joins them. As merges are made by
+descending frequency, their order is turned into log probabilities by the law that ties a word's frequency to
+its rank.
 
 Characters outside the vocabulary become byte pieces, or the unknown piece if there are none. Null counts as an empty text.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -23,6 +30,8 @@ from pyspark.sql import DataFrame
 from wardflow.llm.textbytes import SLICE_BYTES, Texts, slices
 
 SPACE = "▁"
+WINDOW = SLICE_BYTES // 16
+RANK_SHIFT = 10.0  # flattens the frequencies of the first ranks
 _CROSSING = re.compile(f"[^{SPACE}]{SPACE}")
 
 
@@ -48,7 +57,17 @@ class Vocabulary:
         size = range(model.get_piece_size())
         byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in size if model.is_byte(i)}
         special = {i for i in size if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
-        return cls([model.id_to_piece(i) for i in size], [model.get_score(i) for i in size], special, byte_ids, model.unk_id())
+        scores = [model.get_score(i) for i in size]
+        if all(score.is_integer() for score in scores):
+            scores = log_probabilities(scores)
+        return cls([model.id_to_piece(i) for i in size], scores, special, byte_ids, model.unk_id())
+
+
+def log_probabilities(merge_scores: list[float]) -> list[float]:
+    """Log probabilities of pieces whose scores are their merge ranks, counted down from 0."""
+    weights = [1 / (RANK_SHIFT - score) for score in merge_scores]
+    total = sum(weights)
+    return [math.log(weight / total) for weight in weights]
 
 
 def committed(text: str, vocabulary: Vocabulary) -> Iterator[int]:
@@ -108,7 +127,7 @@ def _ids(text: str, back: dict[int, int], start: int, end: int, vocabulary: Voca
             ids.append(found)
         elif vocabulary.byte_ids:
             ids += [vocabulary.byte_ids[b] for b in part.encode()]
-        elif not ids or ids[-1] != vocabulary.unknown:
+        else:
             ids.append(vocabulary.unknown)
     return ids
 
@@ -229,6 +248,45 @@ def encode_words(texts: Texts, vocabulary: Vocabulary, trie: Trie) -> tuple[np.n
     return out, np.append(place, len(out))[np.searchsorted(last, offsets)]
 
 
+def windows(text: str, size: int = WINDOW) -> Iterator[str]:
+    """``text`` in parts of at most ``size`` characters that end before a word; a longer word is a part of its own."""
+    at = 0
+    while len(text) - at > size:
+        cut = text.rfind(SPACE, at + 1, at + size + 1)
+        while cut > at and text[cut - 1] == SPACE:
+            cut -= 1
+        if cut <= at:
+            following = _CROSSING.search(text, at + size)
+            cut = following.start() + 1 if following else len(text)
+        yield text[at:cut]
+        at = cut
+    yield text[at:]
+
+
+def encode_texts(texts: list[str], vocabulary: Vocabulary, trie: Trie | None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of some texts and where each text's begin, like ``encode_words``, with a search of bounded memory.
+
+    Texts that fit in one window together are searched at once, others window by window.
+    """
+
+    def search(part: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        (joined,) = slices(pa.array(part, pa.large_string()), 1 << 40)
+        return encode_words(joined, vocabulary, trie)
+
+    if trie and sum(map(len, texts)) <= 2 * WINDOW:
+        return search(texts)
+    found, counts = [np.zeros(0, np.int32)], []
+    for text in texts:
+        before = len(found)
+        for part in windows(text) if trie else [text]:
+            if trie and len(part) <= WINDOW:
+                found.append(search([part])[0])
+            else:
+                found.append(np.fromiter(committed(part, vocabulary), np.int32))
+        counts.append(sum(map(len, found[before:])))
+    return np.concatenate(found), np.cumsum([0, *counts])
+
+
 class Decoder:
     """Texts of id sequences; byte pieces in a row are joined before they are read as UTF-8."""
 
@@ -245,7 +303,7 @@ class Decoder:
 
 
 def _runs_of_texts(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    for run in slices(column, SLICE_BYTES // 16):
+    for run in slices(column, WINDOW):
         yield run.first_row, [t or "" for t in column.slice(run.first_row, run.count).to_pylist()]
 
 
@@ -257,13 +315,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for start, texts in _runs_of_texts(batch.column("text")):
                 marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
-                if trie:
-                    (joined,) = slices(pa.array(marked, pa.large_string()), 1 << 40)
-                    ids, offsets = encode_words(joined, vocabulary, trie)
-                else:
-                    found = [list(committed(t, vocabulary)) for t in marked]
-                    ids = np.array([i for f in found for i in f], dtype=np.int32)
-                    offsets = np.cumsum([0, *map(len, found)])
+                ids, offsets = encode_texts(marked, vocabulary, trie)
                 exact = [decoder.decode(ids[a:b].tolist()) == t for a, b, t in zip(offsets, offsets[1:], texts)]
                 column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
