@@ -23,7 +23,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.session import materialize
+from wardflow.operators.medians import exact_medians, value_counts
+from wardflow.session import materialize, stored_once
 from wardflow.schemas import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES, TRIAGE_FEATURES
 
 SPLIT_SEED = 42
@@ -146,18 +147,15 @@ class FeatureModel:
 
 
 def fit_imputer(train: DataFrame) -> tuple[dict[str, float], dict[str, str | None]]:
-    """Exact training medians of the numerics and modes of the categories (ties to the
-    smallest value), in one aggregate.
+    """Exact training medians of the numerics and modes of the categories (ties to the smallest value).
 
-    The exact median keeps a value-count map per column; the numeric features are
-    bounded vital signs and their ratio, so these maps stay small at any row count.
+    Both come from one table of value counts, so no task holds all values of a column.
     """
-    aggs = [F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES]
-    aggs += [F.mode(F.col(c), True).alias(c) for c in CATEGORICAL_FEATURES]
-    row = train.agg(*aggs).first()
-    medians = {c: row[c] for c in NUMERIC_FEATURES}
-    modes = {c: row[c] for c in CATEGORICAL_FEATURES}
-    return medians, modes
+    counts = stored_once(value_counts(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES), "feature-values")
+    medians = exact_medians(counts)
+    most_frequent = F.min_by("text", F.struct(-F.col("n"), F.col("text")))
+    modes = dict(counts.where("text is not null").groupBy("name").agg(most_frequent).collect())
+    return {c: medians.get(c) for c in NUMERIC_FEATURES}, {c: modes.get(c) for c in CATEGORICAL_FEATURES}
 
 
 def impute(df: DataFrame, medians: Mapping[str, float], modes: Mapping[str, str | None]) -> DataFrame:
