@@ -7,13 +7,14 @@ import random
 import re
 import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wardflow.llm import personal_data, pieces, repeats
 from wardflow.llm.fingerprints import combined, compared_fingerprints, fingerprints
-from wardflow.llm.near_duplicates import near_duplicates
+from wardflow.llm.near_duplicates import joined_in_bands, near_duplicates
 from wardflow.llm.packing import pack
 from wardflow.llm.pieces import SPACE, Vocabulary, committed, decode, encode
 from wardflow.llm.repeats import without_repeats
@@ -72,6 +73,30 @@ def test_near_duplicates_of_empty_and_repeated_rows(spark):
     assert rows == [(False, 0, 0, True)] * 2 + [(False, 1, 1, True)] * 2 + [(True, None, None, False)]
 
 
+def test_chains_and_crowds_take_tests_in_proportion_to_their_rows():
+    tests = []
+
+    def counted(test):
+        def run(i, j):
+            tests.append(len(i))
+            return test(i, j)
+
+        return run
+
+    n = 5_000
+    run = np.zeros(n, np.int64)
+    links = np.arange(n, dtype=np.uint64)
+    chain = np.stack([links // 2, (links + 1) // 2, links // 2], axis=1)  # each row shares a key with the next one
+    parent = joined_in_bands(run, chain, counted(lambda i, j: i // 100 == j // 100))
+    assert parent.tolist() == [k // 100 * 100 for k in range(n)]
+    assert sum(tests) == n - 1
+
+    tests.clear()
+    crowd = np.zeros((n, 3), np.uint64)
+    assert not joined_in_bands(run, crowd, counted(lambda i, j: np.ones(len(i), bool))).any()
+    assert sum(tests) == n - 1
+
+
 @pytest.mark.parametrize("in_task", [1, 20_000])
 def test_repeats_equal_a_count_of_all_windows(spark, monkeypatch, in_task):
     monkeypatch.setattr(repeats, "SEGMENTS_IN_TASK", in_task)

@@ -8,7 +8,8 @@ threshold. The work runs in four steps:
 2. *Candidates.* Documents that share a band key are compared by signature, a batch of
    hashes at a time. A pair is dropped as soon as the posterior chance that its similarity
    reaches the threshold falls below the chosen miss probability.
-3. *Verification.* Groups of surviving candidates are compared on their full shingle sets.
+3. *Verification.* Surviving candidates are gathered in groups. Members of a group that share a band key
+   are compared on their full shingle sets, so a long chain costs no more than its links.
 4. *Components.* Confirmed links are joined into components.
 
 Within a band or group, two rows already joined through others are not compared again.
@@ -22,7 +23,7 @@ returned, with the component of the id. Rows without an id have no component and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import comb
 
 import numpy as np
@@ -53,6 +54,14 @@ def signatures(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of each signature."""
+    keys = np.zeros((len(values), BANDS), dtype=np.uint64)
+    for k in range(ROWS):
+        keys = mix(keys ^ values[:, k::ROWS] ^ (np.arange(BANDS, dtype=np.uint64) << U64(40)))
+    return keys
+
+
 def least_matches(threshold: float, miss: float) -> dict[int, int]:
     """By number of compared hashes, the matches a pair needs to stay a candidate.
 
@@ -88,35 +97,64 @@ def may_be_similar(signature: np.ndarray, needed: dict[int, int]) -> Callable:
     return test
 
 
-def joined_runs(run: np.ndarray, test: Callable, chunk: int = 1 << 18) -> np.ndarray:
-    """For rows sorted by ``run``, the first row of each row's component within its run.
+def joined_runs(keys: Iterable[np.ndarray], test: Callable, chunk: int = 1 << 18) -> np.ndarray:
+    """The first row of each row's component, from tests on rows that share a key.
 
-    Rows at distance 1, 2, ... of each other are tested, unless others have joined them.
+    ``keys`` holds one or more arrays with a value for each row. For each array in turn, rows with equal
+    values are tested at distance 1, 2, ... of each other, unless others have joined them. Runs
+    of equal values that are joined throughout are left early.
     """
-    n = len(run)
-    parent = np.arange(n)
-    bounds = np.append(np.flatnonzero(np.append(True, run[1:] != run[:-1])), n) if n else np.zeros(1, np.int64)
-    last = np.repeat(bounds[1:], np.diff(bounds))
-    left, distance = np.arange(n), 1
-    while len(left := left[left + distance < last[left]]):
-        for at in range(0, len(left), chunk):
-            i = left[at : at + chunk]
-            open_ = parent[i] != parent[i + distance]
-            i = i[open_]
-            i = i[test(i, i + distance)] if len(i) else i
-            for a, b in zip(i.tolist(), (i + distance).tolist()):
-                while parent[a] != a:
-                    a = parent[a]
-                while parent[b] != b:
-                    b = parent[b]
-                parent[max(a, b)] = min(a, b)
-            if len(i):
-                while (up := parent[parent] != parent).any():
-                    parent[up] = parent[parent[up]]
-        distance += 1
+    parent = np.zeros(0, np.int64)
+    for key in keys:
+        n = len(key)
+        parent = parent if len(parent) else np.arange(n)
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if n else order
+        size = np.diff(np.append(first, n))
+        last = np.repeat(first + size, size)
+        left, distance = np.arange(n), 1
+        while len(left := left[left + distance < last[left]]):
+            for at in range(0, len(left), chunk):
+                i, j = order[left[at : at + chunk]], order[left[at : at + chunk] + distance]
+                open_ = parent[i] != parent[j]
+                i, j = i[open_], j[open_]
+                if len(i):
+                    passed = test(i, j)
+                    i, j = i[passed], j[passed]
+                for a, b in zip(i.tolist(), j.tolist()):
+                    while parent[a] != a:
+                        a = parent[a]
+                    while parent[b] != b:
+                        b = parent[b]
+                    parent[max(a, b)] = min(a, b)
+                if len(i):
+                    while (up := parent[parent] != parent).any():
+                        parent[up] = parent[parent[up]]
+            if distance & (distance - 1) == 0:
+                apart = np.add.reduceat(parent[order] != np.repeat(parent[order[first]], size), first) > 0
+                left = left[np.repeat(apart, size)[left]]
+            distance += 1
     return parent
 
 
+def joined_in_bands(run: np.ndarray, bands: np.ndarray, test: Callable) -> np.ndarray:
+    """Components within each run from tests on rows that share a band key, each pair tested once at most."""
+    tested = 0
+
+    def fresh(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        passed = ~(bands[i, :tested] == bands[j, :tested]).any(axis=1)
+        passed[passed] = test(i[passed], j[passed])
+        return passed
+
+    def keys() -> Iterator[np.ndarray]:
+        nonlocal tested
+        for tested in range(bands.shape[1]):
+            yield mix(run.view(np.uint64) ^ bands[:, tested])
+
+    return joined_runs(keys(), fresh)
+
+
 def whole_runs(batches: Iterator[pa.RecordBatch], key: str, target: int = 20_000) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` so that no run of equal keys is cut."""
     held: list[pa.RecordBatch] = []
@@ -157,9 +195,7 @@ def _sketch(shingle_words: int) -> Callable:
                     set_a[full] = np.add.reduceat(found, starts)
                     set_b[full] = np.add.reduceat(mix(found ^ U64(0x5851F42D4C957F2D)), starts)
                     values = signatures(found, np.append(starts, len(found)))
-                    keys = np.zeros((len(full), BANDS), dtype=np.uint64)
-                    for k in range(ROWS):
-                        keys = mix(keys ^ values[:, k::ROWS] ^ (np.arange(BANDS, dtype=np.uint64) << U64(40)))
+                    keys = band_keys(values)
                     small = values.astype(np.uint8)
                     for at, row in enumerate(full):
                         signature[row], bands[row] = small[at].tobytes(), keys[at].view(np.int64)
@@ -183,7 +219,7 @@ def _candidates(needed: dict[int, int]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "run"):
             signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
-            parent = joined_runs(table["run"].to_numpy(), may_be_similar(signature, needed))
+            parent = joined_runs([table["run"].to_numpy()], may_be_similar(signature, needed))
             yield _links(table["id"].to_numpy(), parent)
 
     return run
@@ -193,13 +229,15 @@ def _confirmed(shingle_words: int, percent: int, needed: dict[int, int]) -> Call
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "run", target=2_000):
             sets: list[np.ndarray] = []
-            values = []
+            values, keys = [], []
             for texts in slices(table["text"].combine_chunks() if table["text"].num_chunks != 1 else table["text"].chunk(0)):
                 found, offsets = shingle_sets(texts, shingle_words)
                 sets += np.split(found, offsets[1:-1])
-                values.append(signatures(found, offsets).astype(np.uint8))
+                signature = signatures(found, offsets)
+                values.append(signature.astype(np.uint8))
+                keys.append(band_keys(signature))
             sizes = np.array([len(s) for s in sets])
-            likely = may_be_similar(np.concatenate(values), needed)
+            likely, bands = may_be_similar(np.concatenate(values), needed), np.concatenate(keys)
 
             def similar(i: np.ndarray, j: np.ndarray) -> np.ndarray:
                 small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
@@ -213,7 +251,7 @@ def _confirmed(shingle_words: int, percent: int, needed: dict[int, int]) -> Call
                     passed[at] = 100 * common >= percent * (len(a) + len(b) - common)
                 return passed
 
-            yield _links(table["id"].to_numpy(), joined_runs(table["run"].to_numpy(), similar))
+            yield _links(table["id"].to_numpy(), joined_in_bands(table["run"].to_numpy(), bands, similar))
 
     return run
 
