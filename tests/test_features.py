@@ -71,6 +71,19 @@ def test_categories_become_slots_by_frequency(spark):
     assert statistics.mean(scaled) == pytest.approx(0) and statistics.stdev(scaled) == pytest.approx(1)
 
 
+def test_many_categories_need_no_larger_plan(spark):
+    df = triage(spark, [("a", "m70000", 1.0, 1), ("b", "unseen", 3.0, 1), ("c", None, 5.0, 1)])
+    none = dict.fromkeys(NUMERIC_FEATURES)
+    model = modeling.FeatureModel(none, dict.fromkeys(CATEGORICAL_FEATURES), dict.fromkeys(CATEGORICAL_FEATURES, []))
+    model.categories = model.categories | {"arrival_mode": [f"m{k}" for k in range(100_000)], "sex": ["F", "M"]}
+    vectors = {r["patient_id"]: r["vector"] for r in modeling.featurize(df, model).collect()}
+    n = len(NUMERIC_FEATURES)
+    assert {v.size for v in vectors.values()} == {n + 100_002}
+    filled = {p: {int(i): x for i, x in zip(v.indices, v.values) if x} for p, v in vectors.items()}
+    assert filled == {"a": {0: 1.0, n + 70_000: 1.0}, "b": {0: 3.0}, "c": {0: 5.0}}
+    assert [len(r["features"]) for r in modeling.encode(df, model).collect()] == [n + 100_002] * 3
+
+
 def test_sample_holds_the_lowest_hashes(spark):
     rows = [(f"P{k}", "x", float(k), 1 if k % 5 else None) for k in range(50)] + [(None, "x", 1.0, 1)]
     df = triage(spark, rows)

@@ -19,7 +19,8 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,23 +203,48 @@ def fit_features(train: DataFrame, scale: bool = False) -> FeatureModel:
     return model
 
 
+def _numerics(model: FeatureModel, scale: bool) -> dict[str, Column]:
+    numerics = {c: F.col(c).cast("double") for c in NUMERIC_FEATURES}
+    if scale:
+        numerics = {c: (x - F.lit(model.means[c])) / F.lit(model.stds.get(c) or 1.0) for c, x in numerics.items()}
+    return numerics
+
+
+def _with_slots(imputed: DataFrame, model: FeatureModel) -> tuple[DataFrame, list[str]]:
+    """Adds one sparse one-hot vector per categorical column and returns their names.
+
+    Categories are looked up in a table, so the plan does not grow with their number. One that training
+    has not seen, or none, has no slot. A column without any training category gets no vector.
+    """
+    learned = [c for c in CATEGORICAL_FEATURES if model.categories[c]]
+    if not learned:
+        return imputed, []
+    numbers, slots = [f"{c}_number" for c in learned], [f"{c}_slots" for c in learned]
+    numbered = imputed
+    for c, number in zip(learned, numbers):
+        indexer = StringIndexerModel.from_labels(model.categories[c], c, number, handleInvalid="keep")
+        numbered = indexer.transform(numbered)
+    return OneHotEncoder(inputCols=numbers, outputCols=slots).fit(numbered).transform(numbered), slots
+
+
 def encode(imputed: DataFrame, model: FeatureModel, scale: bool = False) -> DataFrame:
-    """``features``: the 12 numerics (optionally standardized), then one-hot blocks."""
-    slots = []
-    for c in NUMERIC_FEATURES:
-        x = F.col(c)
-        if scale:
-            std = model.stds.get(c) or 0.0
-            x = (x - F.lit(model.means[c])) / F.lit(std) if std else x - F.lit(model.means[c])
-        slots.append(x.cast("double"))
-    for c in CATEGORICAL_FEATURES:
-        for value in model.categories[c]:
-            slots.append(F.when(F.col(c) == F.lit(value), 1.0).otherwise(0.0))
-    return imputed.select(*KEY, LABEL, F.array(*slots).alias("features"))
+    """``features``: an array of the 12 numerics (optionally standardized), then one-hot blocks."""
+    rows, slots = _with_slots(imputed, model)
+    features = F.concat(F.array(*_numerics(model, scale).values()), *[vector_to_array(c) for c in slots])
+    return rows.select(*KEY, LABEL, features.alias("features"))
 
 
 def featurize(df: DataFrame, model: FeatureModel, scale: bool = False) -> DataFrame:
-    return encode(impute(df, model.medians, model.modes), model, scale)
+    """``vector``: the same features as :func:`encode`, sparse, for fitting and scoring.
+
+    A numeric that had no value in training counts as 0.
+    """
+    rows, slots = _with_slots(impute(df, model.medians, model.modes), model)
+    numerics = [F.coalesce(x, F.lit(0.0)).alias(c) for c, x in _numerics(model, scale).items()]
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *slots], outputCol="vector")
+    vectors = assembler.transform(rows.select(*KEY, LABEL, *numerics, *slots))
+    # Without the slots' names, which would travel with every plan.
+    return vectors.select(*KEY, LABEL, "vector").withMetadata("vector", {})
 
 
 # --- baseline, metrics and gates -------------------------------------------------------
@@ -348,7 +374,7 @@ def with_class_weights(encoded: DataFrame) -> DataFrame:
         ).alias("weight"),
     )
     return encoded.join(F.broadcast(weights), LABEL, "inner").select(
-        "*", (F.col(LABEL) - 1).cast("double").alias("label"), array_to_vector("features").alias("vector")
+        "*", (F.col(LABEL) - 1).cast("double").alias("label")
     )
 
 
@@ -361,8 +387,7 @@ def forest(num_trees: int = 96, bootstrap: bool = True) -> RandomForestClassifie
 
 def predict(model, encoded: DataFrame) -> DataFrame:
     """Predicted acuity (1..5) for encoded rows."""
-    vec = encoded.select("*", array_to_vector("features").alias("vector"))
-    scored = model.transform(vec)
+    scored = model.transform(encoded)
     return scored.select(*KEY, LABEL, (F.col("prediction") + 1).cast("int").alias("predicted_triage_acuity"))
 
 
