@@ -29,6 +29,7 @@ from wardflow.session import materialize, stored_once
 from wardflow.schemas import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES, TRIAGE_FEATURES
 
 SPLIT_SEED = 42
+ROWS_IN_TASK = 1_000_000
 FOREST = {"numTrees": 96, "maxDepth": 12, "minInstancesPerNode": 2, "seed": 42}
 
 
@@ -378,6 +379,16 @@ def with_class_weights(encoded: DataFrame) -> DataFrame:
     )
 
 
+def spread(encoded: DataFrame) -> DataFrame:
+    """Training rows dealt over all cores, in an order that does not depend on how they were stored.
+
+    Fitting a forest passes over its rows dozens of times. A small table lies in few files, and
+    as many tasks would do all that work.
+    """
+    tasks = max(encoded.sparkSession.sparkContext.defaultParallelism, encoded.count() // ROWS_IN_TASK + 1)
+    return encoded.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
+
+
 def forest(num_trees: int = 96, bootstrap: bool = True) -> RandomForestClassifier:
     params = dict(FOREST, numTrees=num_trees)
     return RandomForestClassifier(
@@ -404,7 +415,7 @@ class TrainedModel:
 def train_forest(train: DataFrame, num_trees: int = 96, bootstrap: bool = True, scale: bool = False) -> TrainedModel:
     """Fit the class-balanced forest on training rows (features learned from them only)."""
     feats = fit_features(train, scale)
-    encoded = with_class_weights(featurize(train, feats, scale))
+    encoded = spread(with_class_weights(featurize(train, feats, scale)))
     return TrainedModel(feats, forest(num_trees, bootstrap).fit(encoded), scale)
 
 
@@ -491,7 +502,7 @@ def compare_models(training: DataFrame, seed: int = SPLIT_SEED, gbt_rounds: int
     fitted = {}
     for name, (est, scale) in candidates(gbt_rounds).items():
         feats = fit_features(train, scale)
-        encoded = with_class_weights(featurize(train, feats, scale))
+        encoded = spread(with_class_weights(featurize(train, feats, scale)))
         start = time.perf_counter()
         model = est.fit(encoded)
         seconds = time.perf_counter() - start
